@@ -198,7 +198,8 @@ def export_csv(df: DataFrame, path: str) -> None:
     one writer; it is meant for dimensions, not for facts.
     """
     (df.coalesce(1).write.mode("overwrite")
-     .option("header", True).option("quoteAll", True).option("lineSep", "\r\n")
+     .option("header", True).option("quoteAll", True).option("escape", '"').option("lineSep", "\r\n")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").option("dateFormat", "yyyy-MM-dd")
      .csv(path))
 
@@ -206,7 +207,7 @@ def export_csv(df: DataFrame, path: str) -> None:
 def read_exported_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read an exported file back with every field as text."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return spark.read.option("header", True).option("escape", '"').schema(schema).csv(path)
 
 
 def export_dimensions(spark: SparkSession, data_dir: str, export_dir: str) -> DataFrame:
