@@ -17,6 +17,7 @@ from ledgerline.functions.dates import (
     completed_years,
     gender,
     packed_date,
+    packed_text_date,
 )
 
 __all__ = [
@@ -34,4 +35,5 @@ __all__ = [
     "completed_years",
     "gender",
     "packed_date",
+    "packed_text_date",
 ]

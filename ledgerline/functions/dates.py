@@ -28,18 +28,29 @@ def packed_text(c: Column | str) -> Column:
 
 
 def packed_date(c: Column | str) -> Column:
-    """Decode a packed ``YYMMDD`` value (long or text) to a date.
+    """Decode a packed ``YYMMDD`` number to a date, year ``1900 + YY``.
 
-    The text before the first space is left-padded with zeros to six digits
-    and read with year ``1900 + YY``.  Text that is not one to six digits, or
-    that names no real day (30 February, month 13), gives null; null stays
-    null.
+    Numbers outside 0..999999 (more than six digits, or negative) and values
+    naming no real day (30 February, month 13) give null; null stays null.
+    The decode is plain integer arithmetic, so it stays inside generated code.
+    """
+    n = _col(c).cast("long")
+    year = (F.lit(1900) + F.floor(n / 10000)).cast("int")
+    month = F.pmod(F.floor(n / 100), F.lit(100)).cast("int")
+    day = F.pmod(n, F.lit(100)).cast("int")
+    plausible = (n >= 0) & (n <= 999999) & (month >= 1) & (month <= 12) & (day >= 1)
+    month_end = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(plausible, F.when(day <= month_end, F.make_date(year, month, day)))
+
+
+def packed_text_date(c: Column | str) -> Column:
+    """Decode packed text (``'931107 00:00:00'`` or ``'931107'``) to a date.
+
+    The text before the first space must be one to six digits; otherwise,
+    or when it names no real day, the result is null.
     """
     text = packed_text(c)
-    return F.when(
-        text.rlike(_DIGITS_UP_TO_SIX),
-        F.try_to_date(F.concat(F.lit("19"), F.lpad(text, 6, "0")), "yyyyMMdd"),
-    )
+    return F.when(text.rlike(_DIGITS_UP_TO_SIX), packed_date(text.try_cast("long")))
 
 
 def birth_month_field(c: Column | str) -> Column:

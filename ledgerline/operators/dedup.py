@@ -1,8 +1,11 @@
 """Deduplication of re-delivered transactions.
 
 About 0.3% of transaction rows are delivered twice as exact copies with the
-same ``trans_id``.  Deduplicating on ``trans_id`` shuffles on a uniformly
-spread key, so it stays balanced even when one account holds a large share
+same ``trans_id``.  Because copies are identical, de-duplicating the columns
+a job needs (``trans_id`` always among them) with ``distinct()`` equals
+de-duplicating by ``trans_id``; it plans as a hash aggregate on grouping keys
+only and shuffles just those columns.  The shuffle key includes
+``trans_id``, so it stays balanced even when one account holds a large share
 of all rows; per-account aggregates then run after it with map-side partial
 aggregation.
 """
@@ -12,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def distinct_transactions(trans: DataFrame) -> DataFrame:
-    """One row per ``trans_id``; repeated deliveries are identical copies."""
-    return trans.dropDuplicates(["trans_id"])
+def distinct_transactions(trans: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``trans_id``, keeping ``columns`` (all columns when none are named)."""
+    if not columns:
+        return trans.distinct()
+    keep = ["trans_id", *[c for c in columns if c != "trans_id"]]
+    return trans.select(*keep).distinct()

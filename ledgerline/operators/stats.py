@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.ordered import ordered_prefix_sum
 
 
-def to_long(df: DataFrame, columns: list[str], value_type: str = "double") -> DataFrame:
-    """Stack ``columns`` into ``(feature, value)`` rows, dropping nulls."""
-    parts = [
-        df.select(F.lit(c).alias("feature"), F.col(c).cast(value_type).alias("value")).where(
-            F.col("value").isNotNull()
-        )
-        for c in columns
-    ]
-    return reduce(DataFrame.unionByName, parts)
+def to_long(df: DataFrame, columns: list[str], value_type: str = "double",
+            keep: list[str] | None = None) -> DataFrame:
+    """Stack ``columns`` into ``(feature, value)`` rows in one pass, dropping nulls.
+
+    ``keep`` names columns carried along unchanged on every stacked row.
+    """
+    keep = keep or []
+    typed = df.select(*keep, *[F.col(c).cast(value_type).alias(c) for c in columns])
+    return typed.unpivot(keep, columns, "feature", "value").where(F.col("value").isNotNull())
 
 
 def exact_medians(long: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from ledgerline.functions.dates import (
     birth_date,
     gender,
     packed_date,
+    packed_text_date,
     sql_birth_date,
     sql_gender,
     sql_packed_date,
@@ -41,7 +42,7 @@ def clean_account(account: DataFrame) -> DataFrame:
 
 def clean_card(card: DataFrame) -> DataFrame:
     """Decode the issue date, dropping its time part."""
-    return card.withColumn("issued", packed_date("issued"))
+    return card.withColumn("issued", packed_text_date("issued"))
 
 
 def clean_client(client: DataFrame) -> DataFrame:

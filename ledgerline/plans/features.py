@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.codes import WITHDRAWAL_TYPE, is_risky
-from ledgerline.functions.dates import age_in_year, birth_date, completed_years, gender, packed_date
+from ledgerline.functions.dates import (
+    age_in_year,
+    birth_date,
+    completed_years,
+    gender,
+    packed_date,
+    packed_text_date,
+)
 from ledgerline.operators.dedup import distinct_transactions
 from ledgerline.sources.tables import lake_for, read_table, write_table
 
@@ -38,7 +45,7 @@ CARD_RULES = ("any_holder", "issued")
 def account_profile(trans: DataFrame) -> DataFrame:
     """Whole-history transaction profile per account."""
     withdrawal = F.when(F.col("type") == WITHDRAWAL_TYPE, F.col("amount"))
-    return distinct_transactions(trans).groupBy("account_id").agg(
+    return distinct_transactions(trans, "account_id", "type", "amount", "balance").groupBy("account_id").agg(
         F.avg("balance").cast("double").alias("avg_balance"),
         F.count("trans_id").alias("transaction_count"),
         F.sum(withdrawal).alias("_withdrawn"),
@@ -116,7 +123,8 @@ def loan_risk_features(loan, trans, disp, card, client, card_rule: str = "any_ho
 def _daily_partials(trans: DataFrame) -> DataFrame:
     """Per account and booking day: count, sums and the amount's within-day second moment."""
     withdrawal = F.when(F.col("type") == WITHDRAWAL_TYPE, F.col("amount"))
-    tx = distinct_transactions(trans).withColumn("day", packed_date("date")).where(F.col("day").isNotNull())
+    tx = distinct_transactions(trans, "account_id", "date", "type", "amount", "balance").withColumn(
+        "day", packed_date("date")).where(F.col("day").isNotNull())
     return tx.groupBy("account_id", "day").agg(
         F.count(F.lit(1)).alias("n_d"),
         F.sum("balance").alias("bal_d"),
@@ -155,7 +163,7 @@ def loan_risk_features_point_in_time(loan, trans, disp, card, client) -> DataFra
     """Features known on each loan's grant date, keyed by loan and holder link."""
     grants = loan.withColumn("grant_date", packed_date("date"))
     issued = (
-        card.select("disp_id", packed_date("issued").alias("issued_date"))
+        card.select("disp_id", packed_text_date("issued").alias("issued_date"))
         .join(disp.select("disp_id", "account_id"), "disp_id")
         .groupBy("account_id")
         .agg(F.min("issued_date").alias("first_card"))

@@ -13,7 +13,6 @@ on them are optimistic; the point-in-time feature table avoids that.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from fractions import Fraction
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -84,12 +83,25 @@ def vocabulary(rows: DataFrame) -> DataFrame:
 
 
 def learn_preparation(train: DataFrame) -> Preparation:
-    fills = fill_values(train).collect()
-    vocab = vocabulary(train).orderBy("column_name", "slot").collect()
+    """Fill values and category lists from the training rows.
+
+    Medians are exact and computed on executors.  Category counts are
+    gathered on the Spark driver: their number is bounded by the categories'
+    cardinality (two genders, the bank's fixed set of districts), not by rows.
+    """
+    medians = {r.feature: r.median for r in exact_medians(to_long(train, list(NUMERIC_FEATURES))).collect()}
+    counts = {}
+    for c in CATEGORICAL_FEATURES:
+        rows = train.where(F.col(c).isNotNull()).groupBy(c).count().collect()
+        counts[c] = sorted((r[0], r["count"]) for r in rows)
+    modes_ = {}
+    for c, pairs in counts.items():
+        best = max((n for _, n in pairs), default=None)
+        modes_[c] = None if best is None else str(min(v for v, n in pairs if n == best))
     return Preparation(
-        medians={r.feature: r.fill_number for r in fills if r.kind == "median"},
-        modes={r.feature: r.fill_text for r in fills if r.kind == "mode"},
-        categories={c: [r.category for r in vocab if r.column_name == c] for c in CATEGORICAL_FEATURES},
+        medians={f: (medians.get(f) if medians.get(f) is not None else 0.0) for f in NUMERIC_FEATURES},
+        modes=modes_,
+        categories={c: [str(v) for v, _ in pairs] for c, pairs in counts.items()},
     )
 
 
@@ -223,11 +235,7 @@ def run_overdraft_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFra
 
 def run_feature_univariate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC area of each numeric feature taken alone as a risk score."""
-    rows = _rows(spark, data_dir)
-    labelled = reduce(DataFrame.unionByName, [
-        rows.select(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"), "target")
-        for f in NUMERIC_FEATURES
-    ])
+    labelled = to_long(_rows(spark, data_dir), list(NUMERIC_FEATURES), keep=["target"])
     return roc_auc(labelled, "value", "target", ["feature"]).select("feature", "rows_used", "auc")
 
 

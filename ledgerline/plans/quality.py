@@ -11,9 +11,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.codes import CODE_DICTIONARIES
-from ledgerline.functions.dates import birth_date, packed_date, sql_birth_date, sql_packed_date
+from ledgerline.functions.dates import birth_date, packed_date, packed_text_date, sql_birth_date, sql_packed_date
 from ledgerline.operators.integrity import (
     foreign_key_violation_count,
     orphan_values,
@@ -94,7 +95,11 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
 
 def bad_dates(tables: dict[str, DataFrame]) -> DataFrame:
     """Every raw row whose packed date or birth number does not decode to a calendar day."""
-    checks = [(t, k, c, packed_date) for t, k, c in PACKED_DATE_COLUMNS]
+    def decoder(table: str, column: str):
+        is_text = isinstance(tables[table].schema[column].dataType, T.StringType)
+        return packed_text_date if is_text else packed_date
+
+    checks = [(t, k, c, decoder(t, c)) for t, k, c in PACKED_DATE_COLUMNS]
     checks += [(t, k, c, birth_date) for t, k, c in BIRTH_NUMBER_COLUMNS]
     return _union([
         tables[table].where(F.col(column).isNotNull() & decode(column).isNull()).select(

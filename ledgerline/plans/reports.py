@@ -16,6 +16,7 @@ from ledgerline.functions.dates import (
     completed_years,
     gender,
     packed_date,
+    packed_text_date,
     sql_birth_date,
     sql_completed_years,
     sql_gender,
@@ -40,7 +41,7 @@ def loan_regions(loan: DataFrame, account: DataFrame, district: DataFrame) -> Da
 
 
 def portfolio_overview(trans: DataFrame, loan: DataFrame) -> DataFrame:
-    tx = distinct_transactions(trans).agg(
+    tx = distinct_transactions(trans, "balance").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.avg("balance").cast("double").alias("mean_balance"),
     )
@@ -77,7 +78,7 @@ def card_segments(account: DataFrame, disp: DataFrame, card: DataFrame, trans: D
                   loan: DataFrame) -> DataFrame:
     """Accounts whose holders have a card against those without: activity, balance and lending."""
     owners = account_cards(account, disp, card).select("account_id", "has_card")
-    tx = distinct_transactions(trans).groupBy("account_id").agg(
+    tx = distinct_transactions(trans, "account_id", "balance").groupBy("account_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("balance").alias("bal"), F.count("balance").alias("nb")
     )
     loans = loan.groupBy("account_id").agg(F.count(F.lit(1)).alias("nl"), F.sum("amount").alias("amt"))
@@ -185,7 +186,7 @@ def risk_by_age_gender(loan: DataFrame, disp: DataFrame, client: DataFrame) -> D
 
 
 def card_issuance_by_month(card: DataFrame) -> DataFrame:
-    issued = packed_date("issued")
+    issued = packed_text_date("issued")
     return card.groupBy(
         F.year(issued).alias("year"), F.month(issued).alias("month"), F.col("type").alias("card_type")
     ).agg(F.count(F.lit(1)).alias("cards"))

@@ -81,7 +81,8 @@ def dim_dates(trans: DataFrame, loan: DataFrame, account: DataFrame) -> DataFram
 
 def fact_transactions(trans: DataFrame) -> DataFrame:
     """One row per distinct transaction, decoded and translated."""
-    return distinct_transactions(trans).select(
+    columns = ("account_id", "date", "type", "operation", "amount", "balance", "k_symbol")
+    return distinct_transactions(trans, *columns).select(
         "trans_id",
         "account_id",
         F.col("date").alias("transaction_date"),

@@ -26,14 +26,17 @@ DORMANT_DAYS = 180
 SUM28 = "decimal(28,2)"
 
 
-def booked(trans: DataFrame) -> DataFrame:
-    """Distinct transactions with the decoded booking date ``booking_date`` (null when undecodable)."""
-    return distinct_transactions(trans).withColumn("booking_date", packed_date("date"))
+def booked(trans: DataFrame, *columns: str) -> DataFrame:
+    """Distinct transactions (``trans_id`` and ``columns``) with the decoded ``booking_date``.
+
+    The booking date is null when the packed date does not decode.
+    """
+    return distinct_transactions(trans, *columns, "date").withColumn("booking_date", packed_date("date"))
 
 
-def dated(trans: DataFrame) -> DataFrame:
+def dated(trans: DataFrame, *columns: str) -> DataFrame:
     """Distinct transactions whose booking date decodes."""
-    return booked(trans).where(F.col("booking_date").isNotNull())
+    return booked(trans, *columns).where(F.col("booking_date").isNotNull())
 
 
 def is_credit() -> F.Column:
@@ -55,7 +58,7 @@ def _sum28(c) -> F.Column:
 
 def monthly_closing_balance(trans: DataFrame) -> DataFrame:
     """Month-end balance, count and net flow per account and active month."""
-    tx = dated(trans)
+    tx = dated(trans, "account_id", "type", "amount", "balance")
     return (
         tx.groupBy("account_id", F.year("booking_date").alias("year"), F.month("booking_date").alias("month"))
         .agg(
@@ -68,7 +71,7 @@ def monthly_closing_balance(trans: DataFrame) -> DataFrame:
 
 def balance_continuity_breaks(trans: DataFrame) -> DataFrame:
     """Transactions whose balance does not follow from the previous balance and amount."""
-    tx = dated(trans).select("trans_id", "account_id", "booking_date", "type", "amount", "balance")
+    tx = dated(trans, "account_id", "type", "amount", "balance")
     seq = previous_and_running(tx, "account_id", "booking_date", "trans_id", previous=("balance",))
     expected = (F.col("prev_balance") + signed_amount()).cast(SUM28)
     return (
@@ -89,7 +92,7 @@ def overdraft_spells(trans: DataFrame) -> DataFrame:
     A run is keyed by the number of non-negative rows before it, a prefix sum
     that stays constant along a run of negative rows.
     """
-    tx = dated(trans).select("trans_id", "account_id", "booking_date", "balance")
+    tx = dated(trans, "account_id", "balance")
     seq = previous_and_running(
         tx, "account_id", "booking_date", "trans_id",
         running={"settled_before": F.when(F.col("balance") < 0, 0).otherwise(1)},
@@ -110,7 +113,7 @@ def overdraft_spells(trans: DataFrame) -> DataFrame:
 
 def dormant_accounts(account: DataFrame, trans: DataFrame, days: int = DORMANT_DAYS) -> DataFrame:
     """Accounts with no transaction in the last ``days`` days of the data, or none at all."""
-    tx = booked(trans).where(F.col("booking_date").isNotNull())
+    tx = trans.select("account_id", packed_date("date").alias("booking_date")).where(F.col("booking_date").isNotNull())
     as_of = tx.agg(F.max("booking_date").alias("as_of"))
     last = tx.groupBy("account_id").agg(F.max("booking_date").alias("last_transaction_date"))
     return (
@@ -130,7 +133,7 @@ def dormant_accounts(account: DataFrame, trans: DataFrame, days: int = DORMANT_D
 
 def out_of_order_transactions(trans: DataFrame) -> DataFrame:
     """Transactions dated before some earlier-numbered transaction of the same account."""
-    tx = dated(trans).select("trans_id", "account_id", "booking_date")
+    tx = dated(trans, "account_id")
     prior = prior_maximum(tx, "account_id", "trans_id", "booking_date", "latest_prior_date")
     return prior.where(F.col("latest_prior_date") > F.col("booking_date")).select(
         "trans_id", "account_id", "booking_date", "latest_prior_date",
@@ -144,7 +147,7 @@ def rolling_withdrawal_sums(trans: DataFrame, days: int = ROLLING_DAYS) -> DataF
     The window covers whole days, so it runs over one row per account and
     active day and is joined back to the transactions of that day.
     """
-    tx = dated(trans)
+    tx = dated(trans, "account_id", "type", "amount")
     daily = tx.groupBy("account_id", "booking_date").agg(
         F.sum(F.when(is_outgoing(), F.col("amount"))).alias("_out"),
         F.count(F.when(is_outgoing(), F.lit(1))).alias("_n"),
@@ -166,7 +169,7 @@ def rolling_withdrawal_sums(trans: DataFrame, days: int = ROLLING_DAYS) -> DataF
 def top_accounts_per_year(trans: DataFrame, k: int = 10) -> DataFrame:
     """Per year, the ``k`` accounts with the largest outgoing amount."""
     per_year = (
-        dated(trans).where(is_outgoing())
+        dated(trans, "account_id", "type", "amount").where(is_outgoing())
         .groupBy(F.year("booking_date").alias("year"), "account_id")
         .agg(F.sum("amount").cast(SUM28).alias("outgoing_amount"))
     )
@@ -179,7 +182,7 @@ def top_accounts_per_year(trans: DataFrame, k: int = 10) -> DataFrame:
 def top_partner_banks(trans: DataFrame, k: int = 5) -> DataFrame:
     """Per year, the ``k`` partner banks with the most transfers."""
     per_bank = (
-        dated(trans).where(F.col("bank").isNotNull())
+        dated(trans, "bank", "amount").where(F.col("bank").isNotNull())
         .groupBy(F.year("booking_date").alias("year"), "bank")
         .agg(F.count(F.lit(1)).alias("transfers"), F.sum("amount").cast(SUM28).alias("transfer_amount"))
     )
@@ -189,7 +192,7 @@ def top_partner_banks(trans: DataFrame, k: int = 5) -> DataFrame:
 
 def operation_mix_by_year(trans: DataFrame) -> DataFrame:
     return (
-        booked(trans)
+        booked(trans, "operation", "amount")
         .groupBy(F.year("booking_date").alias("year"), "operation")
         .agg(F.count(F.lit(1)).alias("transactions"), F.sum("amount").cast(SUM28).alias("total_amount"))
     )
@@ -202,7 +205,7 @@ def regional_transaction_volume(trans: DataFrame, account: DataFrame, district:
     join carries one row per account-year rather than one per transaction.
     """
     per_account = (
-        booked(trans)
+        booked(trans, "account_id", "amount")
         .groupBy("account_id", F.year("booking_date").alias("year"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"))
     )
@@ -218,7 +221,7 @@ def regional_transaction_volume(trans: DataFrame, account: DataFrame, district:
 
 def transaction_trend(trans: DataFrame) -> DataFrame:
     return (
-        dated(trans)
+        dated(trans, "type", "amount")
         .groupBy(F.year("booking_date").alias("year"), F.month("booking_date").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("transactions"),
@@ -229,7 +232,7 @@ def transaction_trend(trans: DataFrame) -> DataFrame:
 
 
 def account_activity_profile(account: DataFrame, trans: DataFrame) -> DataFrame:
-    profile = booked(trans).groupBy("account_id").agg(
+    profile = booked(trans, "account_id", "type", "amount", "balance").groupBy("account_id").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         _sum28(F.when(is_credit(), F.col("amount"))).alias("credit_amount"),
         _sum28(F.when(is_outgoing(), F.col("amount"))).alias("debit_amount"),
@@ -253,7 +256,7 @@ def account_activity_profile(account: DataFrame, trans: DataFrame) -> DataFrame:
 
 def daily_balances(trans: DataFrame) -> DataFrame:
     """One row per account and active day: the day's last balance and its transaction count."""
-    return dated(trans).groupBy("account_id", "booking_date").agg(
+    return dated(trans, "account_id", "balance").groupBy("account_id", "booking_date").agg(
         F.max_by("balance", "trans_id").alias("day_balance"),
         F.count(F.lit(1)).alias("day_transactions"),
     )
@@ -285,7 +288,7 @@ def loan_repayment_history(loan: DataFrame, trans: DataFrame, end_date: str = DA
         "loan_id", "account_id", "duration", "payments", packed_date("date").alias("grant_date")
     )
     paid_daily = (
-        dated(trans).where(F.col("k_symbol") == LOAN_PAYMENT_PURPOSE)
+        dated(trans, "account_id", "k_symbol", "amount").where(F.col("k_symbol") == LOAN_PAYMENT_PURPOSE)
         .groupBy("account_id", "booking_date")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"))
     )
@@ -312,7 +315,7 @@ def loan_repayment_history(loan: DataFrame, trans: DataFrame, end_date: str = DA
 
 def partner_reach_approx(trans: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct transfer partners per account (HyperLogLog++), exact transfer counts."""
-    transfers = distinct_transactions(trans).where(F.col("bank").isNotNull() & F.col("account").isNotNull())
+    transfers = distinct_transactions(trans, "account_id", "bank", "account").where(F.col("bank").isNotNull() & F.col("account").isNotNull())
     return transfers.groupBy("account_id").agg(
         F.approx_count_distinct(F.xxhash64("bank", "account"), rsd).cast("double").alias("distinct_partners"),
         F.count(F.lit(1)).alias("transfers"),
@@ -327,7 +330,7 @@ def amount_quantiles_approx(trans: DataFrame, accuracy: int = 10000) -> DataFram
     """
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     return (
-        distinct_transactions(trans)
+        distinct_transactions(trans, "type", "amount")
         .groupBy("type")
         .agg(F.count(F.lit(1)).alias("transactions"), q.alias("_q"))
         .select(

@@ -22,14 +22,17 @@ def test_cleaners_match_sql(spark, folder, run, sql):
 
 def test_decoder_edge_cases(spark):
     from pyspark.sql import functions as F
-    from ledgerline.functions import birth_date, gender, packed_date
+    from ledgerline.functions import birth_date, gender, packed_date, packed_text_date
     import datetime as dt
     rows = spark.createDataFrame(
         [("950324",), ("960229 00:00:00",), ("10203",), ("930230",), ("12a456",),
          ("1234567",), ("",), (None,)], "v string")
-    got = [r[0] for r in rows.select(packed_date("v")).collect()]
+    got = [r[0] for r in rows.select(packed_text_date("v")).collect()]
     assert got == [dt.date(1995, 3, 24), dt.date(1996, 2, 29), dt.date(1901, 2, 3),
                    None, None, None, None, None]
+    numbers = spark.createDataFrame([(950324,), (10203,), (930230,), (991301,), (1231231,), (-10203,), (None,)], "n long")
+    got = [r[0] for r in numbers.select(packed_date("n")).collect()]
+    assert got == [dt.date(1995, 3, 24), dt.date(1901, 2, 3), None, None, None, None, None]
     births = spark.createDataFrame([(725130,), (451204,), (5101,), (None,)], "b long")
     got = [(r[0], r[1]) for r in births.select(gender("b"), birth_date("b")).collect()]
     assert got == [("Female", dt.date(1972, 1, 30)), ("Male", dt.date(1945, 12, 4)),
