@@ -25,7 +25,13 @@ from pyspark.sql import functions as F
 from ledgerline.operators.metrics import classification_metrics, roc_auc
 from ledgerline.operators.split import stratified_split
 from ledgerline.operators.stats import exact_medians, modes, to_long
-from ledgerline.plans.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, ROW_KEY, loan_risk_rows
+from ledgerline.plans.features import (
+    CATEGORICAL_FEATURES,
+    NUMERIC_FEATURES,
+    ROW_KEY,
+    loan_risk_features_point_in_time,
+    loan_risk_rows,
+)
 from ledgerline.sources.tables import read_table
 
 SEED = 42
@@ -142,7 +148,8 @@ class FittedRisk:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` (mean tree probability of class 1) and ``prediction`` (above 0.5)."""
         scored = self.model.transform(prepare(rows, self.prep))
-        p = vector_to_array("probability")[1]
+        # A forest trained on safe rows only has a single probability slot.
+        p = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
         return scored.select(*rows.columns, p.cast("double").alias("probability")).withColumn(
             "prediction", (F.col("probability") > 0.5).cast("int")
         )
@@ -182,6 +189,28 @@ def _fitted(spark: SparkSession, data_dir: str, which: str) -> tuple[DataFrame,
     return _FITTED[key]
 
 
+def _point_in_time_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = [read_table(spark, data_dir, n) for n in ("loan", "trans", "disp", "card", "client")]
+    return loan_risk_features_point_in_time(*tables)
+
+
+def run_loan_risk_model_evaluation_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test metrics of the same forest trained on point-in-time features.
+
+    The features use only transactions before each grant date and cards
+    issued by then, so unlike the whole-history model the score carries no
+    information from after the decision.  Split, fill values, encoding and
+    forest settings are those of the whole-history model.
+    """
+    key = (id(spark), data_dir, "point_in_time")
+    if key not in _FITTED:
+        rows = split_rows(_point_in_time_rows(spark, data_dir)).cache()
+        _FITTED[key] = (rows, fit_risk_model(rows.where(~F.col("is_test"))))
+    rows, fitted = _FITTED[key]
+    scored = fitted.score(rows.where(F.col("is_test")))
+    return classification_metrics(scored, "target", "prediction", "probability")
+
+
 def run_loan_risk_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_rows(_rows(spark, data_dir)).select("loan_id", "disp_id", "target", "is_test")
 

@@ -91,3 +91,11 @@ def test_model_laws(spark):
     running = model.run_score_running_loans(spark, folder).collect()
     n_c = duck(folder).execute("SELECT count(*) FROM loan WHERE status = 'C'").fetchone()[0]
     assert len(running) == n_c and all(0 <= r.risk_probability <= 1 and r.holders >= 1 for r in running)
+
+
+def test_point_in_time_model_metrics_laws(spark):
+    folder = data_dir("sf0.01")
+    m = {r.metric: r.value for r in model.run_loan_risk_model_evaluation_point_in_time(spark, folder).collect()}
+    test_rows = model.run_loan_risk_split(spark, folder).where("is_test").count()
+    assert m["tn"] + m["fp"] + m["fn"] + m["tp"] == test_rows
+    assert all(0 <= m[k] <= 1 for k in ("accuracy", "macro_f1", "weighted_f1", "precision_0", "recall_1"))
