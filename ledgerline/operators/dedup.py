@@ -13,6 +13,9 @@ aggregation.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerline.functions.dates import packed_date
 
 
 def distinct_transactions(trans: DataFrame, *columns: str) -> DataFrame:
@@ -21,3 +24,22 @@ def distinct_transactions(trans: DataFrame, *columns: str) -> DataFrame:
         return trans.distinct()
     keep = ["trans_id", *[c for c in columns if c != "trans_id"]]
     return trans.select(*keep).distinct()
+
+
+def dated_by_day(trans: DataFrame, *columns: str) -> DataFrame:
+    """Distinct dated transactions, hash-partitioned by (account_id, booking_date).
+
+    Keeps ``trans_id``, ``account_id``, ``columns`` and the decoded
+    ``booking_date``; rows whose date does not decode are left out.  Copies
+    of a transaction share its account and date, so the de-duplication after
+    this shuffle needs no other, and windows and aggregates keyed by account
+    and day reuse the same partitioning.  The key spreads one account's rows
+    over its days, so a dominant account does not land in a single task.
+    """
+    keep = ["trans_id", "account_id", *[c for c in columns if c not in ("trans_id", "account_id")]]
+    return (
+        trans.select(*keep, packed_date("date").alias("booking_date"))
+        .where(F.col("booking_date").isNotNull())
+        .repartition("account_id", "booking_date")
+        .distinct()
+    )

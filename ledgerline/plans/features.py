@@ -22,7 +22,7 @@ from ledgerline.functions.dates import (
     packed_date,
     packed_text_date,
 )
-from ledgerline.operators.dedup import distinct_transactions
+from ledgerline.operators.dedup import dated_by_day, distinct_transactions
 from ledgerline.sources.tables import lake_for, read_table, write_table
 
 NUMERIC_FEATURES = (
@@ -123,8 +123,7 @@ def loan_risk_features(loan, trans, disp, card, client, card_rule: str = "any_ho
 def _daily_partials(trans: DataFrame) -> DataFrame:
     """Per account and booking day: count, sums and the amount's within-day second moment."""
     withdrawal = F.when(F.col("type") == WITHDRAWAL_TYPE, F.col("amount"))
-    tx = distinct_transactions(trans, "account_id", "date", "type", "amount", "balance").withColumn(
-        "day", packed_date("date")).where(F.col("day").isNotNull())
+    tx = dated_by_day(trans, "type", "amount", "balance").withColumnRenamed("booking_date", "day")
     return tx.groupBy("account_id", "day").agg(
         F.count(F.lit(1)).alias("n_d"),
         F.sum("balance").alias("bal_d"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.codes import CREDIT_TYPE, LOAN_PAYMENT_PURPOSE
 from ledgerline.functions.dates import completed_months, packed_date, sql_packed_date
-from ledgerline.operators.dedup import distinct_transactions
+from ledgerline.operators.dedup import dated_by_day, distinct_transactions
 from ledgerline.operators.sequence import previous_and_running, prior_maximum, top_k_per_group
 from ledgerline.sources.tables import read_table
 
@@ -71,7 +71,7 @@ def monthly_closing_balance(trans: DataFrame) -> DataFrame:
 
 def balance_continuity_breaks(trans: DataFrame) -> DataFrame:
     """Transactions whose balance does not follow from the previous balance and amount."""
-    tx = dated(trans, "account_id", "type", "amount", "balance")
+    tx = dated_by_day(trans, "type", "amount", "balance")
     seq = previous_and_running(tx, "account_id", "booking_date", "trans_id", previous=("balance",))
     expected = (F.col("prev_balance") + signed_amount()).cast(SUM28)
     return (
@@ -92,7 +92,7 @@ def overdraft_spells(trans: DataFrame) -> DataFrame:
     A run is keyed by the number of non-negative rows before it, a prefix sum
     that stays constant along a run of negative rows.
     """
-    tx = dated(trans, "account_id", "balance")
+    tx = dated_by_day(trans, "balance")
     seq = previous_and_running(
         tx, "account_id", "booking_date", "trans_id",
         running={"settled_before": F.when(F.col("balance") < 0, 0).otherwise(1)},
@@ -147,7 +147,7 @@ def rolling_withdrawal_sums(trans: DataFrame, days: int = ROLLING_DAYS) -> DataF
     The window covers whole days, so it runs over one row per account and
     active day and is joined back to the transactions of that day.
     """
-    tx = dated(trans, "account_id", "type", "amount")
+    tx = dated_by_day(trans, "type", "amount")
     daily = tx.groupBy("account_id", "booking_date").agg(
         F.sum(F.when(is_outgoing(), F.col("amount"))).alias("_out"),
         F.count(F.when(is_outgoing(), F.lit(1))).alias("_n"),
@@ -256,7 +256,7 @@ def account_activity_profile(account: DataFrame, trans: DataFrame) -> DataFrame:
 
 def daily_balances(trans: DataFrame) -> DataFrame:
     """One row per account and active day: the day's last balance and its transaction count."""
-    return dated(trans, "account_id", "balance").groupBy("account_id", "booking_date").agg(
+    return dated_by_day(trans, "balance").groupBy("account_id", "booking_date").agg(
         F.max_by("balance", "trans_id").alias("day_balance"),
         F.count(F.lit(1)).alias("day_transactions"),
     )
@@ -288,7 +288,7 @@ def loan_repayment_history(loan: DataFrame, trans: DataFrame, end_date: str = DA
         "loan_id", "account_id", "duration", "payments", packed_date("date").alias("grant_date")
     )
     paid_daily = (
-        dated(trans, "account_id", "k_symbol", "amount").where(F.col("k_symbol") == LOAN_PAYMENT_PURPOSE)
+        dated_by_day(trans, "k_symbol", "amount").where(F.col("k_symbol") == LOAN_PAYMENT_PURPOSE)
         .groupBy("account_id", "booking_date")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"))
     )
