@@ -182,3 +182,8 @@ SELECT trans_id, account_id, {sql_packed_date('date')} AS date,
        bank, account
 FROM trans
 """
+
+# Every cleaned table keeps its raw table's rows.
+CLEAN_LAYER_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in CLEAN_ORDER
+)

@@ -283,3 +283,15 @@ SELECT CAST(card_id AS VARCHAR) AS card_id, CAST(disp_id AS VARCHAR) AS disp_id,
        CAST({sql_packed_date('issued')} AS VARCHAR) AS issued_date
 FROM card
 """
+
+# Row counts of the star tables written from the cleaned layer.
+STAR_SCHEMA_SQL = f"""
+SELECT 'dim_customers' AS table_name, count(*) AS row_count FROM client c LEFT JOIN disp d ON c.client_id = d.client_id
+UNION ALL SELECT 'dim_districts', count(*) FROM district
+UNION ALL SELECT 'dim_accounts', count(*) FROM account
+UNION ALL SELECT 'dim_cards', count(*) FROM card
+UNION ALL SELECT 'dim_dates', count(*) FROM ({DIM_DATES_SQL})
+UNION ALL SELECT 'fact_transactions', count(DISTINCT trans_id) FROM trans
+UNION ALL SELECT 'fact_loans', count(*) FROM loan
+UNION ALL SELECT 'fact_orders', count(*) FROM standing_order
+"""
