@@ -80,9 +80,8 @@ def classification_metrics(scored: DataFrame, label: str, prediction: str, score
         _ratio(F.col("f1_0") * F.col("support_0") + F.col("f1_1") * F.col("support_1"),
                F.col("support_0") + F.col("support_1")).alias("weighted_f1"),
     )
-    auc = roc_auc(scored, score, label).select("auc")
-    auc = F.broadcast(scored.sparkSession.range(1).crossJoin(auc).select("auc"))
-    joined = metrics.crossJoin(auc).withColumnRenamed("auc", "roc_auc")
+    auc = roc_auc(scored, score, label).select("auc").scalar()
+    joined = metrics.withColumn("roc_auc", auc)
     stacked = F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in METRIC_ORDER
     ]))

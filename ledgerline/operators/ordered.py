@@ -32,9 +32,12 @@ def ordered_prefix_sum(
     """
     lead = order[0]
     probs = [i / buckets for i in range(1, buckets)]
-    bound_aggs = [F.percentile_approx(F.col(lead).cast("double"), probs, accuracy).alias("_bounds")]
-    bounds = df.groupBy(*group).agg(*bound_aggs) if group else df.agg(*bound_aggs)
-    staged = (df.join(F.broadcast(bounds), group) if group else df.crossJoin(F.broadcast(bounds)))
+    bound = F.percentile_approx(F.col(lead).cast("double"), probs, accuracy)
+    if group:
+        bounds = df.groupBy(*group).agg(bound.alias("_bounds"))
+        staged = df.join(F.broadcast(bounds), group)
+    else:
+        staged = df.withColumn("_bounds", df.agg(bound).scalar())
     staged = staged.withColumn(
         "_range", F.size(F.filter("_bounds", lambda b: b < F.col(lead).cast("double")))
     ).drop("_bounds")

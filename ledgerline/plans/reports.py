@@ -45,16 +45,17 @@ def portfolio_overview(trans: DataFrame, loan: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transaction_count"),
         F.avg("balance").cast("double").alias("mean_balance"),
     )
-    loans = loan.agg(
+    loans = loan.agg(F.struct(
         F.count(F.lit(1)).alias("loan_count"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("total_loan_amount"),
-        F.sum(is_risky("status")).cast("long").alias("risky_loans"),
-    )
-    return tx.crossJoin(loans).select(
-        "transaction_count", "mean_balance", "loan_count", "total_loan_amount",
-        F.coalesce("risky_loans", F.lit(0)).alias("risky_loans"),
-        _share("risky_loans", "loan_count").alias("risky_share"),
-    )
+        F.coalesce(F.sum(is_risky("status")), F.lit(0)).cast("long").alias("risky_loans"),
+    ).alias("l")).scalar()
+    return tx.select(
+        "transaction_count", "mean_balance",
+        loans.getField("loan_count").alias("loan_count"),
+        loans.getField("total_loan_amount").alias("total_loan_amount"),
+        loans.getField("risky_loans").alias("risky_loans"),
+    ).withColumn("risky_share", _share("risky_loans", "loan_count"))
 
 
 def account_cards(account: DataFrame, disp: DataFrame, card: DataFrame) -> DataFrame:

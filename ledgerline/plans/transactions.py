@@ -114,19 +114,18 @@ def overdraft_spells(trans: DataFrame) -> DataFrame:
 def dormant_accounts(account: DataFrame, trans: DataFrame, days: int = DORMANT_DAYS) -> DataFrame:
     """Accounts with no transaction in the last ``days`` days of the data, or none at all."""
     tx = trans.select("account_id", packed_date("date").alias("booking_date")).where(F.col("booking_date").isNotNull())
-    as_of = tx.agg(F.max("booking_date").alias("as_of"))
+    as_of = tx.agg(F.max("booking_date")).scalar()
     last = tx.groupBy("account_id").agg(F.max("booking_date").alias("last_transaction_date"))
     return (
         account.select("account_id")
         .join(last, "account_id", "left")
-        .crossJoin(F.broadcast(as_of))
         .where(
             F.col("last_transaction_date").isNull()
-            | (F.col("last_transaction_date") < F.date_sub("as_of", days - 1))
+            | (F.col("last_transaction_date") < F.date_sub(as_of, days - 1))
         )
         .select(
             "account_id", "last_transaction_date",
-            F.datediff("as_of", "last_transaction_date").cast("int").alias("days_inactive"),
+            F.datediff(as_of, F.col("last_transaction_date")).cast("int").alias("days_inactive"),
         )
     )
 
