@@ -78,3 +78,40 @@ def test_keyed_merge_is_idempotent(spark, tmp_path):
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, "a"), (2, "c"), (3, "d")]
     table.merge(spark.createDataFrame([(4, "e")], "k long, v string"), version=1)
     assert sorted(tuple(r) for r in table.read(1).collect()) == [(1, "a"), (2, "b"), (4, "e")]
+
+
+def test_late_rows_replace_alerts_and_copies_count_once(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal as D
+    from ledgerline.sources.schemas import RAW_SCHEMAS
+    # Made-up transactions arriving in three files; the third re-delivers a copy
+    # from the first and brings an earlier-dated overdraft for account 1.
+    files = [
+        [(10, 1, 950501, "VYDAJ", None, D(50), D(-20), None, None, None),
+         (11, 2, 950501, "PRIJEM", None, D(70), D(70), None, None, None)],
+        [(12, 1, 950503, "VYDAJ", None, D(5), D(-25), None, None, None),
+         (13, 2, 950230, "VYDAJ", None, D(1), D(-1), None, None, None)],
+        [(10, 1, 950501, "VYDAJ", None, D(50), D(-20), None, None, None),
+         (14, 1, 950420, "VYDAJ", None, D(9), D(-3), None, None, None)],
+    ]
+    landing = str(tmp_path / "landing")
+    turnover = KeyedTable(spark, str(tmp_path / "turnover"), ["account_id", "booking_date"], st.TURNOVER_SCHEMA)
+    alerts = KeyedTable(spark, str(tmp_path / "alerts"), ["account_id"], st.ALERT_SCHEMA)
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, RAW_SCHEMAS["trans"]).coalesce(1).write.parquet(f"{landing}/part{i}")
+        stream = st.transaction_stream(spark, landing + "/*")
+        st.stream_into_keyed_table(st.daily_turnover_updates(stream), turnover, str(tmp_path / "ck_t"))
+        stream = st.transaction_stream(spark, landing + "/*")
+        st.stream_into_keyed_table(st.overdraft_alert_updates(stream), alerts, str(tmp_path / "ck_a"))
+        if i == 0:
+            assert [(r.account_id, r.trans_id) for r in alerts.read().collect()] == [(1, 10)]
+    got_alerts = sorted((r.account_id, r.trans_id, r.alert_date, r.balance) for r in alerts.read().collect())
+    assert got_alerts == [(1, 14, dt.date(1995, 4, 20), D("-3.00"))]
+    got_turnover = sorted((r.account_id, r.booking_date, r.credits, r.debits, r.transactions)
+                          for r in turnover.read().collect())
+    assert got_turnover == [
+        (1, dt.date(1995, 4, 20), D("0.00"), D("9.00"), 1),
+        (1, dt.date(1995, 5, 1), D("0.00"), D("50.00"), 1),
+        (1, dt.date(1995, 5, 3), D("0.00"), D("5.00"), 1),
+        (2, dt.date(1995, 5, 1), D("70.00"), D("0.00"), 1),
+    ]
