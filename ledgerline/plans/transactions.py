@@ -57,15 +57,22 @@ def _sum28(c) -> F.Column:
 
 
 def monthly_closing_balance(trans: DataFrame) -> DataFrame:
-    """Month-end balance, count and net flow per account and active month."""
-    tx = dated(trans, "account_id", "type", "amount", "balance")
-    return (
-        tx.groupBy("account_id", F.year("booking_date").alias("year"), F.month("booking_date").alias("month"))
-        .agg(
-            F.max_by("balance", F.struct("booking_date", "trans_id")).alias("closing_balance"),
-            F.count(F.lit(1)).alias("transactions"),
-            F.sum(signed_amount()).cast(SUM28).alias("net_flow"),
-        )
+    """Month-end balance, count and net flow per account and active month.
+
+    Days are summarised first on the (account, day) shuffle the
+    de-duplication already made; months then combine one row per active day.
+    """
+    days = dated_by_day(trans, "type", "amount", "balance").groupBy("account_id", "booking_date").agg(
+        F.max_by("balance", "trans_id").alias("day_balance"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(signed_amount()).alias("net"),
+    )
+    return days.groupBy(
+        "account_id", F.year("booking_date").alias("year"), F.month("booking_date").alias("month")
+    ).agg(
+        F.max_by("day_balance", "booking_date").alias("closing_balance"),
+        F.sum("n").cast("long").alias("transactions"),
+        F.sum("net").cast(SUM28).alias("net_flow"),
     )
 
 
