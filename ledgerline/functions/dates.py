@@ -6,8 +6,8 @@ may carry a time part after a space (``'931107 00:00:00'``).  A birth number
 is a packed date with 50 added to the month for women.
 
 Everything here is a native Spark column expression, so decoding stays inside
-whole-stage code generation.  Each decoder also has a DuckDB SQL twin used by
-the reference queries in the test-suite.
+whole-stage code generation.  Each decoder also has a DuckDB SQL twin, used
+in the SQL statements the test-suite compares each job with.
 """
 
 from __future__ import annotations
