@@ -96,3 +96,20 @@ def test_sequences_on_a_hot_account_match_brute_force(spark):
     got_spells = {(r.account_id, r.start_trans_id, r.start_date, r.end_date, r.transactions, r.min_balance)
                   for r in tx.overdraft_spells(trans).collect()}
     assert got_spells == want_spells
+
+
+def test_a_dominant_account_is_spread_over_partitions(spark):
+    from pyspark.sql import functions as F
+    from ledgerline.operators.dedup import dated_by_day
+    # Made-up rows: account 1 holds 9,000 of 9,200 transactions across 90 days.
+    rows = [(i, 1, _pack(dt.date(1996, 1, 1) + dt.timedelta(days=i % 90))) for i in range(9000)]
+    rows += [(9000 + i, 2 + i % 20, 960101) for i in range(200)]
+    trans = spark.createDataFrame(rows, "trans_id long, account_id long, date long")
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = (dated_by_day(trans).where(F.col("account_id") == 1)
+                 .groupBy(F.spark_partition_id().alias("p")).count().collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    assert len(sizes) >= 6 and max(r["count"] for r in sizes) < 0.3 * 9000
