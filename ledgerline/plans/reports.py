@@ -61,12 +61,14 @@ def portfolio_overview(trans: DataFrame, loan: DataFrame) -> DataFrame:
 def account_cards(account: DataFrame, disp: DataFrame, card: DataFrame) -> DataFrame:
     """Per account row: holders, cards held by those holders, and whether there is any."""
     cards_per_link = card.groupBy("disp_id").agg(F.count(F.lit(1)).alias("cards"))
-    per_account = (
-        disp.select("disp_id", "account_id")
-        .join(cards_per_link, "disp_id", "left")
+    holders = disp.groupBy("account_id").agg(F.count(F.lit(1)).alias("holders"))
+    cards = (
+        disp.select("account_id", "disp_id").distinct()
+        .join(cards_per_link, "disp_id")
         .groupBy("account_id")
-        .agg(F.count(F.lit(1)).alias("holders"), F.coalesce(F.sum("cards"), F.lit(0)).alias("card_count"))
+        .agg(F.sum("cards").alias("card_count"))
     )
+    per_account = holders.join(cards, "account_id", "left")
     return account.select("account_id").join(per_account, "account_id", "left").select(
         "account_id",
         F.coalesce("holders", F.lit(0)).cast("long").alias("holders"),
@@ -222,16 +224,22 @@ def district_risk_indicators(district: DataFrame, account: DataFrame, loan: Data
 
 def client_portfolio(client: DataFrame, disp: DataFrame, card: DataFrame, loan: DataFrame) -> DataFrame:
     """Per client: accounts owned and co-held, cards on its links, loans on its accounts."""
-    cards_per_link = card.groupBy("disp_id").agg(F.count(F.lit(1)).alias("cards"))
-    links = disp.select("disp_id", "client_id", "account_id", "type").join(cards_per_link, "disp_id", "left")
+    cards_per_link = card.groupBy("disp_id").agg(F.count(F.lit(1)).alias("n"))
+    links = disp.select("disp_id", "client_id", "account_id", "type")
     owned = F.when(F.col("type") == OWNER, F.col("account_id"))
     co_held = F.when(~F.coalesce(F.col("type") == OWNER, F.lit(False)), F.col("account_id"))
-    per_client = links.groupBy("client_id").agg(
+    accounts = links.groupBy("client_id").agg(
         F.count_distinct(owned).alias("owned_accounts"),
         F.count_distinct(co_held).alias("disponent_accounts"),
         F.count_distinct("account_id").alias("linked_accounts"),
-        F.coalesce(F.sum("cards"), F.lit(0)).cast("long").alias("cards"),
     )
+    cards = (
+        links.select("client_id", "disp_id").distinct()
+        .join(cards_per_link, "disp_id")
+        .groupBy("client_id")
+        .agg(F.sum("n").cast("long").alias("cards"))
+    )
+    per_client = accounts.join(cards, "client_id", "left")
     loans_per_account = loan.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
     loans = (
         disp.select("client_id", "account_id").distinct()
@@ -341,9 +349,10 @@ FROM a, b
 ACCOUNT_CARD_OWNERSHIP_SQL = """
 SELECT a.account_id,
        (SELECT count(*) FROM disp d WHERE d.account_id = a.account_id) AS holders,
-       (SELECT count(*) FROM disp d JOIN card c ON c.disp_id = d.disp_id WHERE d.account_id = a.account_id) AS card_count,
-       CASE WHEN (SELECT count(*) FROM disp d JOIN card c ON c.disp_id = d.disp_id
-                  WHERE d.account_id = a.account_id) > 0 THEN 1 ELSE 0 END AS has_card
+       (SELECT count(*) FROM card c WHERE c.disp_id IN (SELECT disp_id FROM disp d WHERE d.account_id = a.account_id))
+         AS card_count,
+       CASE WHEN EXISTS (SELECT 1 FROM card c WHERE c.disp_id IN
+                         (SELECT disp_id FROM disp d WHERE d.account_id = a.account_id)) THEN 1 ELSE 0 END AS has_card
 FROM account a
 """
 
@@ -431,7 +440,7 @@ SELECT c.client_id,
   (SELECT count(DISTINCT account_id) FROM disp d WHERE d.client_id = c.client_id
      AND coalesce(d.type = 'OWNER', false) = false) AS disponent_accounts,
   (SELECT count(DISTINCT account_id) FROM disp d WHERE d.client_id = c.client_id) AS linked_accounts,
-  (SELECT count(*) FROM disp d JOIN card k ON k.disp_id = d.disp_id WHERE d.client_id = c.client_id) AS cards,
+  (SELECT count(*) FROM card k WHERE k.disp_id IN (SELECT disp_id FROM disp d WHERE d.client_id = c.client_id)) AS cards,
   (SELECT count(*) FROM loan l WHERE l.account_id IN (SELECT account_id FROM disp d WHERE d.client_id = c.client_id)) AS loans
 FROM client c
 """
