@@ -99,3 +99,29 @@ def test_point_in_time_model_metrics_laws(spark):
     test_rows = model.run_loan_risk_split(spark, folder).where("is_test").count()
     assert m["tn"] + m["fp"] + m["fn"] + m["tp"] == test_rows
     assert all(0 <= m[k] <= 1 for k in ("accuracy", "macro_f1", "weighted_f1", "precision_0", "recall_1"))
+
+
+def test_forest_finds_a_planted_signal(spark):
+    import random
+    from decimal import Decimal
+    from ledgerline.operators.metrics import roc_auc
+    rnd = random.Random(3)
+    rows = []
+    # Made-up feature rows: risky loans have low balances, everything else is noise.
+    for i in range(600):
+        risky = 1 if i % 5 == 0 else 0
+        balance = rnd.gauss(5000 if risky else 40000, 6000)
+        rows.append((i, None if i % 11 == 0 else i, rnd.randrange(5000, 500000), 12 * rnd.randrange(1, 6),
+                     Decimal(rnd.randrange(300, 9000)), balance, rnd.randrange(1, 500), rnd.random(),
+                     rnd.random() * 1000, rnd.randrange(0, 3), 1, rnd.choice(["Male", "Female", None]),
+                     rnd.randrange(20, 90), rnd.randrange(1, 30), risky))
+    schema = ("loan_id long, disp_id long, loan_amount long, duration long, monthly_payment decimal(18,2), "
+              "avg_balance double, transaction_count long, withdrawal_ratio double, transaction_volatility double, "
+              "negative_balance_count long, has_card int, gender string, age int, district_id long, target int")
+    split = model.split_rows(spark.createDataFrame(rows, schema)).cache()
+    fitted = model.fit_risk_model(split.where("not is_test"))
+    scored = fitted.score(split.where("is_test"))
+    auc = roc_auc(scored, "probability", "target").first().auc
+    assert auc >= 0.9
+    top = max(fitted.importances(), key=lambda kv: kv[1])
+    assert top[0] == "avg_balance"
