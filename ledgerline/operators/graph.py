@@ -1,7 +1,8 @@
 """Connected components of a bipartite graph by min-label propagation.
 
 Each iteration is two joins and two partially-aggregated ``min`` group-bys,
-so a node with many edges is combined map-side.  Labels are checkpointed to
+so a node with many edges is combined map-side, followed by one pointer
+jump that shortens long chains.  Labels are checkpointed to
 the shared checkpoint folder each round, which cuts the lineage and lets a
 lost executor recompute only the last round.
 """
@@ -28,12 +29,21 @@ def bipartite_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     for _ in range(max_rounds):
         right_labels = links.join(labels, "node").groupBy("right").agg(F.min("component").alias("_via"))
         offered = links.join(right_labels, "right").groupBy("node").agg(F.min("_via").alias("_offer"))
-        updated = (
-            labels.join(offered, "node", "left")
-            .select("node", F.least("component", F.coalesce("_offer", "component")).alias("component"),
-                    (F.col("_offer") < F.col("component")).alias("_changed"))
-            .checkpoint(eager=True)
+        proposed = labels.join(offered, "node", "left").select(
+            "node", F.least("component", F.coalesce("_offer", "component")).alias("component"),
+            (F.col("_offer") < F.col("component")).alias("_changed"),
         )
+        # Pointer jumping: take the label of the node named by the label, which
+        # lies in the same component, so long chains settle in few rounds.
+        jumped = proposed.alias("n").join(
+            proposed.select(F.col("node").alias("_via"), F.col("component").alias("_next")),
+            F.col("n.component") == F.col("_via"), "left",
+        )
+        updated = jumped.select(
+            "n.node",
+            F.least("n.component", F.coalesce("_next", "n.component")).alias("component"),
+            (F.col("n._changed") | F.coalesce(F.col("_next") < F.col("n.component"), F.lit(False))).alias("_changed"),
+        ).checkpoint(eager=True)
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

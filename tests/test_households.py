@@ -53,3 +53,14 @@ def test_households_match_brute_force(spark, folder):
     got = {r.client_id: (r.household_id, r.household_clients, r.household_accounts)
            for r in run_household_components(spark, data_dir(folder)).collect()}
     assert got == want
+
+
+def test_long_chain_settles(spark):
+    # Made-up chain of 40 clients linked pairwise through shared accounts.
+    n = 40
+    clients = spark.createDataFrame([(i,) for i in range(n)], "client_id long")
+    links = [(2 * i, i, 1000 + i) for i in range(n - 1)] + [(2 * i + 1, i + 1, 1000 + i) for i in range(n - 1)]
+    disp = spark.createDataFrame(links, "disp_id long, client_id long, account_id long")
+    got = {(r.household_id, r.household_clients, r.household_accounts)
+           for r in household_components(clients, disp).collect()}
+    assert got == {(0, n, n - 1)}
