@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit -m ledgerline <job> <raw-folder> [--output PATH]
+    spark-submit --py-files ledgerline.zip ledgerline/__main__.py <job> <raw-folder> [--output PATH]
     python -m ledgerline <job> <raw-folder> [--output PATH]
 
 ``<job>`` is the name of any ``run_<job>`` function in the plan or streaming
