@@ -18,11 +18,17 @@ from ledgerline.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from ledgerline.sources.tables import Lake, lake_for, read_table, write_table
 
 
+# A value no field holds, so only fields the parser sees as empty become null.
+NULL_MARKER = "\u0000"
+
+
 def read_delimited(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one raw file with declared types applied by header name."""
     text = (
         spark.read.option("header", True).option("sep", ";").option("quote", '"').option("escape", '"')
         .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
+        # Only an empty, unquoted field is null; a quoted "" stays empty text.
+        .option("nullValue", NULL_MARKER).option("emptyValue", "")
         .option("ignoreTrailingWhiteSpace", False).option("mode", "FAILFAST")
         .csv(path)
     )

@@ -18,14 +18,16 @@ def test_reads_declared_types_by_header_name(spark, tmp_path):
            'k_symbol;amount;note;order_id;account_id;bank_to;account_to\n'
            '" ";12.50;"x";7;1;"AB";99\n'
            '"NA";;;8;1;"C""D";100\n'
-           ';3;"";9;2;"EF";101\n')
+           ';3;"";9;2;"EF";101\n'
+           '"";4;;10;2;"";102\n')
     df = ingest.read_delimited(spark, str(tmp_path / "src" / "standing_order.csv"), "standing_order")
     assert df.columns == ["order_id", "account_id", "bank_to", "account_to", "amount", "k_symbol", "note"]
     assert dict(df.dtypes)["amount"] == "decimal(18,2)" and dict(df.dtypes)["order_id"] == "bigint"
     rows = sorted(df.collect(), key=lambda r: r.order_id)
     assert rows[0].k_symbol == " " and str(rows[0].amount) == "12.50"
     assert rows[1].k_symbol == "NA" and rows[1].amount is None and rows[1].bank_to == 'C"D'
-    assert rows[2].k_symbol is None
+    assert rows[2].k_symbol is None and rows[2].note == ""
+    assert rows[3].k_symbol == "" and rows[3].note is None and rows[3].bank_to == ""
 
 
 def test_missing_file_fails_before_storing(spark, tmp_path):
