@@ -139,7 +139,7 @@ def dormant_accounts(account: DataFrame, trans: DataFrame, days: int = DORMANT_D
 
 def out_of_order_transactions(trans: DataFrame) -> DataFrame:
     """Transactions dated before some earlier-numbered transaction of the same account."""
-    tx = dated(trans, "account_id")
+    tx = dated_by_day(trans)
     prior = prior_maximum(tx, "account_id", "trans_id", "booking_date", "latest_prior_date")
     return prior.where(F.col("latest_prior_date") > F.col("booking_date")).select(
         "trans_id", "account_id", "booking_date", "latest_prior_date",
