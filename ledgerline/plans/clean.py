@@ -8,7 +8,6 @@ tables; only a raw ``trans`` table that does not exist is tolerated.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.functions.codes import (
     FREQUENCY_LABELS,

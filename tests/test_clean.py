@@ -21,7 +21,6 @@ def test_cleaners_match_sql(spark, folder, run, sql):
 
 
 def test_decoder_edge_cases(spark):
-    from pyspark.sql import functions as F
     from ledgerline.functions import birth_date, gender, packed_date, packed_text_date
     import datetime as dt
     rows = spark.createDataFrame(
