@@ -23,6 +23,7 @@ from ledgerline.functions.dates import (
     sql_packed_date,
 )
 from ledgerline.operators.dedup import distinct_transactions
+from ledgerline.plans.transactions import LOAN_REPAYMENT_HISTORY_SQL, loan_repayment_history
 from ledgerline.sources.tables import read_table
 
 SUM28 = "decimal(28,2)"
@@ -456,3 +457,50 @@ SELECT account_id, count(*) AS orders,
   CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
 FROM standing_order GROUP BY account_id
 """
+
+
+# Loan statuses of contracts still running: C (fine so far) and D (in debt).
+RUNNING_STATUSES = ("C", "D")
+
+
+def repayment_arrears_by_region(loan: DataFrame, trans: DataFrame, account: DataFrame,
+                                district: DataFrame) -> DataFrame:
+    """Per region: running loans, those paid short of the instalments due so far, and the amount short.
+
+    A running loan is in arrears when its repayment shortfall (instalments due
+    by the end of the data minus loan payments booked after the grant) is
+    positive.  Loans are placed by their account's branch district.
+    """
+    running = loan.where(F.col("status").isin(*RUNNING_STATUSES))
+    history = loan_repayment_history(running, trans).select("loan_id", "shortfall")
+    placed = loan_regions(running.select("loan_id", "account_id"), account, district)
+    in_arrears = F.col("shortfall") > 0
+    return (
+        placed.join(history, "loan_id", "left")
+        .groupBy("region")
+        .agg(
+            F.count(F.lit(1)).alias("running_loans"),
+            F.count(F.when(in_arrears, F.lit(1))).alias("loans_in_arrears"),
+            F.coalesce(F.sum(F.when(in_arrears, F.col("shortfall"))), F.lit(0)).cast(SUM28).alias("amount_short"),
+        )
+        .withColumn("arrears_share", _share("loans_in_arrears", "running_loans"))
+    )
+
+
+def run_repayment_arrears_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repayment_arrears_by_region(*_r(spark, data_dir, "loan", "trans", "account", "district"))
+
+
+def _repayment_arrears_sql() -> str:
+    return f"""
+WITH h AS ({LOAN_REPAYMENT_HISTORY_SQL}), {_PLACED}
+SELECT l.region, count(*) AS running_loans, count(*) FILTER (WHERE h.shortfall > 0) AS loans_in_arrears,
+       CAST(coalesce(sum(h.shortfall) FILTER (WHERE h.shortfall > 0), 0) AS DECIMAL(28,2)) AS amount_short,
+       (count(*) FILTER (WHERE h.shortfall > 0)) / count(*) AS arrears_share
+FROM l LEFT JOIN h ON h.loan_id = l.loan_id
+WHERE l.status IN ('C', 'D')
+GROUP BY l.region
+"""
+
+
+REPAYMENT_ARREARS_BY_REGION_SQL = _repayment_arrears_sql()

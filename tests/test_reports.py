@@ -18,6 +18,7 @@ CASES = [
     (rp.run_district_risk_indicators, rp.DISTRICT_RISK_INDICATORS_SQL),
     (rp.run_client_portfolio, rp.CLIENT_PORTFOLIO_SQL),
     (rp.run_standing_order_profile, rp.STANDING_ORDER_PROFILE_SQL),
+    (rp.run_repayment_arrears_by_region, rp.REPAYMENT_ARREARS_BY_REGION_SQL),
 ]
 
 
