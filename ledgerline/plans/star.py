@@ -187,13 +187,16 @@ def run_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_orders(_cleaned(spark, data_dir, "standing_order"))
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write one comma-separated file with a header, every field quoted, CRLF line ends.
+def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+    """Write comma-separated text with a header, every field quoted, CRLF line ends.
 
-    The reporting tool takes a single file, so the export is coalesced into
-    one writer; it is meant for dimensions, not for facts.
+    The reporting tool takes a single file, so by default the export is
+    coalesced into one writer; that suits dimensions, not facts.  With
+    ``single_file=False`` every partition writes its own part, each with the
+    header, for readers that take a folder of files.
     """
-    (df.coalesce(1).write.mode("overwrite")
+    writer = (df.coalesce(1) if single_file else df).write.mode("overwrite")
+    (writer
      .option("header", True).option("quoteAll", True).option("escape", '"').option("lineSep", "\r\n")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").option("dateFormat", "yyyy-MM-dd")

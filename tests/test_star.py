@@ -47,3 +47,11 @@ def test_export_is_one_quoted_crlf_file(spark, tmp_path):
         raw = open(parts[0], "rb").read()
         first = raw.split(b"\r\n")[0]
         assert first.startswith(b'"') and b"\r\n" in raw and b"\n" not in raw.replace(b"\r\n", b"")
+
+
+def test_parallel_export_reads_back_whole(spark, tmp_path):
+    cards = star.run_dim_cards(spark, data_dir("sf0.01")).repartition(4)
+    star.export_csv(cards, str(tmp_path / "cards"), single_file=False)
+    back = star.read_exported_csv(spark, str(tmp_path / "cards"), cards.columns)
+    assert back.count() == cards.count()
+    assert len(glob.glob(os.path.join(tmp_path, "cards", "part-*"))) > 1
