@@ -83,7 +83,7 @@ def prior_maximum(df: DataFrame, account: str, order: str, value: str, out: str,
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
-                    rank_col: str = "rank", tie_key: str | None = None, salts: int = 64) -> DataFrame:
+                    rank_col: str = "rank", tie_key: str | None = None, salts: int = 1024) -> DataFrame:
     """The first ``k`` rows of each group under ``order``, ranked from 1.
 
     Ranks are computed in two rounds so that a group with many rows is never
