@@ -4,7 +4,7 @@
 execution with skew-join splitting and partition coalescing, an advisory
 shuffle partition size that keeps sort and aggregation buffers within
 executor memory, and the RocksDB state store for streaming de-duplication.
-``apply_recommended`` sets those the session has not set itself.
+``apply_recommended`` sets them, leaving alone any keys the caller names.
 """
 
 from __future__ import annotations
@@ -25,11 +25,11 @@ def recommended_settings(advisory_partition_mb: int = 256, max_partition_mb: int
     }
 
 
-def apply_recommended(spark: SparkSession, **kwargs) -> dict[str, str]:
-    """Set each recommended setting the session leaves at its default; return what was set."""
+def apply_recommended(spark: SparkSession, keep: tuple[str, ...] = (), **kwargs) -> dict[str, str]:
+    """Set the recommended settings on the session, except the keys in ``keep``; return what was set."""
     applied = {}
     for key, value in recommended_settings(**kwargs).items():
-        if spark.conf.get(key, None) in (None, ""):
+        if key not in keep:
             spark.conf.set(key, value)
             applied[key] = value
     return applied

@@ -47,3 +47,16 @@ def test_sequences_partition_by_account_and_day(spark):
     plan = _plan(transactions.run_balance_continuity_breaks(spark, data_dir("sf0.001")))
     windows = [line for line in plan.splitlines() if "Window [lag(balance" in line]
     assert windows and all("[account_id" in w and "booking_date" in w.split("], [")[1] for w in windows)
+
+
+def test_recommended_settings_apply(spark):
+    from ledgerline.session import apply_recommended
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = {k: spark.conf.get(k) for k in (key, "spark.sql.files.maxPartitionBytes",
+                                             "spark.sql.streaming.stateStore.providerClass")}
+    try:
+        applied = apply_recommended(spark, keep=("spark.sql.session.timeZone",))
+        assert spark.conf.get(key) == "256m" and "spark.sql.session.timeZone" not in applied
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
