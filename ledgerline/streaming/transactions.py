@@ -158,7 +158,7 @@ def merge_transaction_batch(table: KeyedTable, batch: DataFrame, version: int |
 
     Repeated rows of a ``trans_id`` within the batch are identical and count once.
     """
-    return table.merge(clean_trans(batch.dropDuplicates(["trans_id"])), version=version)
+    return table.merge(clean_trans(batch.distinct()), version=version)
 
 
 def _distinct_trans_sql() -> str:
