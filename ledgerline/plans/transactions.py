@@ -4,6 +4,10 @@ All jobs read distinct transactions (one per ``trans_id``), because about
 0.3% of rows are re-delivered copies.  Per-account results aggregate first
 and join small summaries afterwards, so the settlement account, which holds
 a large share of all rows, is combined map-side instead of in one task.
+Jobs that follow an account's transactions in order (balances, overdraft
+spells, trailing sums, as-of balances) de-duplicate on an (account, day)
+shuffle and window within it, carrying values across days through a
+per-day summary (see ``operators.sequence``).
 """
 
 from __future__ import annotations
