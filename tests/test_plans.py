@@ -60,3 +60,11 @@ def test_recommended_settings_apply(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("run", [transactions.run_balance_continuity_breaks, transactions.run_overdraft_spells])
+def test_sequence_branches_share_one_shuffle(spark, run):
+    df = run(spark, data_dir("sf0.01"))
+    df.collect()
+    plan = _plan(df)
+    assert "ReusedExchange" in plan
