@@ -30,8 +30,8 @@ def dated_by_day(trans: DataFrame, *columns: str) -> DataFrame:
     """Distinct dated transactions, hash-partitioned by (account_id, booking_date).
 
     Keeps ``trans_id``, ``account_id``, ``columns`` and the decoded
-    ``booking_date``; rows whose date does not decode, or that name no
-    account, are left out.  Stating the account filter here keeps every
+    ``booking_date``; rows whose date does not decode, or that lack an id or
+    an account, are left out.  Stating these filters here keeps every
     branch built on this input identical, so Spark runs its shuffle once
     and reuses it.  Copies
     of a transaction share its account and date, so the de-duplication after
@@ -42,7 +42,7 @@ def dated_by_day(trans: DataFrame, *columns: str) -> DataFrame:
     keep = ["trans_id", "account_id", *[c for c in columns if c not in ("trans_id", "account_id")]]
     return (
         trans.select(*keep, packed_date("date").alias("booking_date"))
-        .where(F.col("booking_date").isNotNull() & F.col("account_id").isNotNull())
+        .where(F.col("booking_date").isNotNull() & F.col("account_id").isNotNull() & F.col("trans_id").isNotNull())
         .repartition("account_id", "booking_date")
         .distinct()
     )

@@ -62,7 +62,8 @@ def test_recommended_settings_apply(spark):
             spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("run", [transactions.run_balance_continuity_breaks, transactions.run_overdraft_spells])
+@pytest.mark.parametrize("run", [transactions.run_balance_continuity_breaks, transactions.run_overdraft_spells,
+                                 transactions.run_out_of_order_transactions, transactions.run_rolling_withdrawal_sums])
 def test_sequence_branches_share_one_shuffle(spark, run):
     df = run(spark, data_dir("sf0.01"))
     df.collect()
