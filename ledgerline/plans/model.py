@@ -32,7 +32,7 @@ from ledgerline.plans.features import (
     loan_risk_features_point_in_time,
     loan_risk_rows,
 )
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import checkpoint_dir, read_table
 
 SEED = 42
 TEST_FRACTION = Fraction(1, 5)
@@ -175,8 +175,15 @@ _FITTED: dict[tuple, tuple[DataFrame, FittedRisk]] = {}
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature rows, checkpointed once to the shared checkpoint folder.
+
+    The jobs below pass over these rows several times (range bounds, ranks,
+    quotas, counts); the checkpoint keeps each pass from aggregating the
+    transactions again and cuts the lineage for executors lost later.
+    """
+    checkpoint_dir(spark)
     tables = [read_table(spark, data_dir, n) for n in ("loan", "trans", "disp", "card", "client")]
-    return loan_risk_rows(*tables)
+    return loan_risk_rows(*tables).checkpoint(eager=True)
 
 
 def _fitted(spark: SparkSession, data_dir: str, which: str) -> tuple[DataFrame, FittedRisk]:
@@ -190,8 +197,9 @@ def _fitted(spark: SparkSession, data_dir: str, which: str) -> tuple[DataFrame,
 
 
 def _point_in_time_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
     tables = [read_table(spark, data_dir, n) for n in ("loan", "trans", "disp", "card", "client")]
-    return loan_risk_features_point_in_time(*tables)
+    return loan_risk_features_point_in_time(*tables).checkpoint(eager=True)
 
 
 def run_loan_risk_model_evaluation_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +215,7 @@ def run_loan_risk_model_evaluation_point_in_time(spark: SparkSession, data_dir:
         rows = split_rows(_point_in_time_rows(spark, data_dir)).cache()
         _FITTED[key] = (rows, fit_risk_model(rows.where(~F.col("is_test"))))
     rows, fitted = _FITTED[key]
-    scored = fitted.score(rows.where(F.col("is_test")))
+    scored = fitted.score(rows.where(F.col("is_test"))).cache()
     return classification_metrics(scored, "target", "prediction", "probability")
 
 
@@ -225,7 +233,7 @@ def run_categorical_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_loan_risk_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, fitted = _fitted(spark, data_dir, "train")
-    scored = fitted.score(rows.where(F.col("is_test")))
+    scored = fitted.score(rows.where(F.col("is_test"))).cache()
     return classification_metrics(scored, "target", "prediction", "probability")
 
 
