@@ -18,6 +18,8 @@ BLOCK_BYTES = 1 << 20
 
 _WORD = np.ones(256, bool)
 _WORD[[9, 10, 11, 12, 13, 32]] = False
+#: Letters, digits and all bytes beyond ASCII: for words without their punctuation.
+ALNUM = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 #: Odd 64-bit multipliers that keep the places of combined hashes apart.
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 #: Masks that keep the first 0 to 8 bytes of a little-endian word.
@@ -75,12 +77,12 @@ class Words:
         return self.raw[self.start[i] : self.end[i]].tobytes().decode("utf-8", "replace")
 
 
-def words(column: pa.Array, lower: bool = False, hashed: bool = True) -> Words:
-    """Find all words of a string column; ``lower`` turns A-Z into a-z first."""
+def words(column: pa.Array, lower: bool = False, hashed: bool = True, letters: np.ndarray = _WORD) -> Words:
+    """Find all words of a string column, runs of bytes marked in ``letters``; ``lower`` turns A-Z into a-z first."""
     raw, offsets = text_bytes(column)
     if lower:
         raw = _LOWER[raw]
-    inside = _WORD[raw]
+    inside = letters[raw]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -127,3 +129,28 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
             keep[k] = k == begin[i]
         total[begin[i]] = code[0]
     return total[keep], np.where(counts > 0, np.maximum(counts - size + 1, 1), 0)
+
+
+_BASE = 0x9E3779B97F4A7C15
+_powers: dict[int, np.ndarray] = {}
+
+
+def _power(base: int, n: int) -> np.ndarray:
+    """``base ** i`` modulo 2**64 for i below n, kept for the next block."""
+    if len(_powers.get(base, ())) < n:
+        _powers[base] = np.multiply.accumulate(np.append(np.uint64(1), np.full(max(n, 2 * BLOCK_BYTES), base, np.uint64)))
+    return _powers[base][:n]
+
+
+def inverse_powers(n: int) -> np.ndarray:
+    return _power(pow(_BASE, -1, 1 << 64), n)
+
+
+def prefix_hashes(raw: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of all prefixes, modulo 2**64: one array answers for every span."""
+    return np.append(np.uint64(0), np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(raw))))
+
+
+def span_hashes(prefixes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of spans, wherever they lie: equal bytes have equal hashes."""
+    return mix((prefixes[end] - prefixes[start]) * inverse_powers(len(prefixes))[start])

@@ -118,7 +118,7 @@ def _count_words(names: list[str]):
     return run
 
 
-def mix_sources(docs: DataFrame, most: float = 3.0, block_rows: int = 20_000) -> DataFrame:
+def mix_sources(docs: DataFrame, most: float = 3.0, block_rows: int = 5_000) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``, ``source``): ``size``, ``source_size``, ``target``, ``copies``, ``row_key``.
 
     ``row_key`` is a hash of id and text, to join the decision back to the texts.

@@ -9,7 +9,9 @@ ones first. Linked documents must share one n-gram within their first
 ``n - required + 1`` ones, and k n-grams if both prefixes are k - 1 longer. Each
 document picks the k whose estimated cost is least: more postings against fewer
 candidates to verify. A pair is verified only when the two prefixes share as many
-n-grams as the smaller k asks for.
+n-grams as the smaller k asks for. ``required`` is smaller towards shorter partners
+than towards those at least as long, so the first part of a prefix is marked as its
+core: of two linked documents, the shorter one meets the other within its core.
 
 Steps, each a Spark job over all documents:
 
@@ -18,11 +20,13 @@ Steps, each a Spark job over all documents:
    rounding cannot lose a link. Levels are integers: each executor sorts alike.
 2. Write each document's size, set hashes and prefix. Equal sets collapse to one
    representative, so groups of exact copies cost one row.
-3. Within the documents that share a prefix n-gram, compare all with a few pivots
-   instead of with each other, merge what links, drop the pivots and go on while
-   different components still meet. A large group of near copies is thus joined
-   through its pivots, in rows proportional to its size, and no link between
-   components is missed: a pivot leaves only once all its pairs are decided.
+3. Within the documents that share a prefix n-gram, compare all with one pivot, then
+   with some more, instead of with each other. What links merges, and a pivot leaves
+   once all its pairs are decided. A large group of near copies is thus joined through
+   its pivots, in rows proportional to its size.
+4. Where different components still meet after that, many documents are nearly but not
+   quite alike. These lists are cut into blocks, and each pair of blocks is compared in
+   one task that returns links only. So no link between components is missed.
 
 Null and empty texts have no n-grams and link with nothing. A text of fewer than
 ``size`` words is one n-gram. Rows that share a document id are one node of the
@@ -31,6 +35,7 @@ graph; a row with a null id takes the component of equal texts, or null.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,9 +49,14 @@ from ledgerline.sources.tables import checkpoint_dir, read_table
 
 WORD_BUCKETS = 1 << 16
 NGRAM_BUCKETS = 1 << 17
-#: Levels stand for the estimated number of holders, two for each doubling.
-LEVELS = 64
+#: A level is the binary logarithm of the expected number of holders, plus ``ONE``.
+LEVELS, ONE = 64, 20
 MOST_MATCHES = 4
+#: Pivots per n-gram in the passes before the blocks, and documents in a block.
+PIVOTS = (1, 64)
+BLOCK = 256
+#: Up to so many document ids (some 30 MB as a hash table) are broadcast; more are joined by a shuffle.
+SMALL = 1_000_000
 
 
 def _count_buckets(size: int):
@@ -78,7 +88,7 @@ def rarity_tables(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     shares = np.round(8 * np.log2(np.maximum(word, 1) / total)).astype(np.int32)
     usual = np.median(gram)
     excess = np.maximum(gram - usual - 6 * np.sqrt(usual + 1), 1)
-    common = np.round(2 * np.log2(excess)).astype(np.int32)
+    common = np.where(excess > 1, np.round(np.log2(excess)) + ONE, 0).astype(np.int32)
     # The last entry makes a product of shares the expected number of runs of words.
     return np.append(shares, np.int32(round(8 * np.log2(total)))), common
 
@@ -93,8 +103,8 @@ def _ordered_tokens(found: Words, size: int, tables: tuple[np.ndarray, np.ndarra
         expected[: max(0, len(share) - k)] += share[k:]
     first = np.repeat(np.cumsum(found.counts) - found.counts, counts)
     place = first + np.arange(len(grams)) - np.repeat(np.cumsum(counts) - counts, counts)
-    # A text of fewer words than a run takes the lowest level: its words' shares would reach into the next text.
-    level = np.where(np.repeat(found.counts, counts) < size, 0, (expected[place] + shares[-1]) // 4)
+    # The words of a text shorter than a run say nothing of it: their sum reaches into the next text.
+    level = np.where(np.repeat(found.counts, counts) < size, ONE, (expected[place] + shares[-1]) // 8 + ONE)
     level = np.clip(np.maximum(level, common[_bucket(grams, NGRAM_BUCKETS)]), 0, LEVELS - 1)
     return (level.astype(np.uint64) << np.uint64(58)) | (grams >> np.uint64(6)), counts
 
@@ -102,7 +112,7 @@ def _ordered_tokens(found: Words, size: int, tables: tuple[np.ndarray, np.ndarra
 def _matches(tokens: np.ndarray, required: int) -> int:
     """How many shared prefix n-grams to ask for: the choice of least estimated cost."""
     n = len(tokens)
-    holders = 2.0 ** ((tokens[: n - required + MOST_MATCHES] >> np.uint64(58)).astype(np.int64) / 2) - 1
+    holders = 2.0 ** ((tokens[: n - required + MOST_MATCHES] >> np.uint64(58)).astype(np.int64) - ONE)
     hits = np.cumsum(holders)
     best, least = 1, np.inf
     for k in range(1, min(MOST_MATCHES, required) + 1):
@@ -136,17 +146,19 @@ def _arrays(rows: list[np.ndarray]) -> pa.Array:
 def _signatures(size: int, percent: int, tables: tuple[np.ndarray, np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in _sets(size, tables)(batches):
-            prefixes, matches, sums = [], [], np.zeros((2, len(rows)), np.uint64)
+            prefixes, cores, matches, sums = [], [], [], np.zeros((2, len(rows)), np.uint64)
             for i, row in enumerate(rows):
                 required = -(-percent * len(row) // 100)
                 k = _matches(row, required) if len(row) else 1
                 prefixes.append(row[: len(row) - required + k])
+                # Towards a partner at least as long, this much of the row must be shared.
+                cores.append(len(row) - -(-2 * percent * len(row) // (100 + percent)) + k)
                 matches.append(k)
                 sums[0, i], sums[1, i] = mix(row).sum(), mix(~row).sum()
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array([len(x) for x in rows], pa.int64()), *(pa.array(x.view(np.int64)) for x in sums),
-                 pa.array(matches, pa.int32()), _arrays(prefixes)],
-                ["doc_id", "n_shingles", "hash_a", "hash_b", "matches", "prefix"],
+                 pa.array(matches, pa.int32()), pa.array(cores, pa.int32()), _arrays(prefixes)],
+                ["doc_id", "n_shingles", "hash_a", "hash_b", "matches", "core", "prefix"],
             )
 
     return run
@@ -155,17 +167,74 @@ def _signatures(size: int, percent: int, tables: tuple[np.ndarray, np.ndarray]):
 def _token_sets(size: int, tables: tuple[np.ndarray, np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in _sets(size, tables)(batches):
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), _arrays(rows)], ["node", "tokens"])
+            yield pa.RecordBatch.from_arrays([block.column("node"), _arrays(rows)], ["node", "tokens"])
 
     return run
 
 
+def _links(rows: list[tuple[int, int, np.ndarray]], percent: int) -> list[tuple[int, int]]:
+    """Linked pairs of (node, component, tokens) rows from different components."""
+    sizes = np.array([len(t) for _, _, t in rows])
+    of, values = np.repeat(np.arange(len(rows)), sizes), np.concatenate([t for _, _, t in rows])
+    _, column, holders = np.unique(values, return_inverse=True, return_counts=True)
+    held = holders[column] > 1
+    column = (np.cumsum(holders > 1) - 1)[column[held]]
+    of, order = of[held], np.argsort(column, kind="stable")
+    of, column = of[order], column[order]
+    both = np.zeros((len(rows), len(rows)), np.float32)
+    width = 4096
+    for left in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, (left, left + width))
+        part = np.zeros((len(rows), width), np.float32)
+        part[of[a:b], column[a:b] - left] = 1
+        both += part @ part.T
+    component = np.array([c for _, c, _ in rows])
+    linked = (100 + percent) * both.astype(np.int64) >= percent * (sizes[:, None] + sizes)
+    return [(rows[i][0], rows[j][0]) for i, j in np.argwhere(linked & (component[:, None] < component))]
+
+
+def _compare_cells(percent: int):
+    """Over rows sorted by cell, of at most two blocks each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple[int, int, np.ndarray]] = []
+        now = None
+        for batch in batches:
+            found = []
+            keys = (batch.column(c).to_pylist() for c in ("cell", "node", "component"))
+            for cell, node, component, tokens in zip(*keys, batch.column("tokens")):
+                if cell != now:
+                    found += _links(rows, percent) if len(rows) > 1 else []
+                    now, rows = cell, []
+                rows.append((node, component, tokens.values.to_numpy()))
+            yield _pairs(found)
+        yield _pairs(_links(rows, percent) if len(rows) > 1 else [])
+
+    return run
+
+
+def _pairs(rows: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*rows)) or [(), ()]], ["a", "b"])
+
+
 def _with(pairs: DataFrame, facts: DataFrame) -> DataFrame:
-    """Attach each pair's facts about both of its documents, as ``<name>_a`` and ``<name>_b``."""
+    """Attach what is known of both documents of each pair (``node_a``, ``node_b``), as ``<name>_a`` and ``<name>_b``."""
     for side in "ab":
-        named = facts.select(*(F.col(c).alias(f"{c}_{side}") for c in facts.columns))
-        pairs = pairs.join(named, F.col(side) == F.col(f"node_{side}")).drop(f"node_{side}")
-    return pairs
+        pairs = pairs.join(facts.select(*(F.col(c).alias(f"{c}_{side}") for c in facts.columns)), f"node_{side}")
+    return pairs.withColumnsRenamed({"node_a": "a", "node_b": "b"})
+
+
+def _with_partner_in_length(lists: DataFrame, percent: int) -> DataFrame:
+    """Keep the postings whose list has another document of about the same size.
+
+    Sizes fall into bands as wide as two linked documents may differ, so linked ones lie in one band or in neighbours.
+    """
+    band = F.floor(F.log("n_shingles") / (1.001 * math.log(100 / percent) if percent < 100 else 1e-6)).cast("long")
+    near = lists.select("token", "node", "in_core", F.explode(F.array(band, band + 1)).alias("band")).groupBy("token", "band").agg(
+        F.min("node").alias("lo"), F.max("node").alias("hi"), F.max("in_core").alias("any_core")
+    ).where("lo < hi AND any_core").select(F.col("token").alias("near"), F.col("band").alias("near_band"))
+    either = lists.withColumn("band", F.explode(F.array(band, band + 1)))
+    return either.join(near, (F.col("token") == F.col("near")) & (F.col("band") == F.col("near_band")), "left_semi").drop("band").distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -178,54 +247,72 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     tables = rarity_tables(docs, size)
     signed = docs.mapInArrow(
         _signatures(size, percent, tables),
-        "doc_id long, n_shingles long, hash_a long, hash_b long, matches int, prefix array<long>",
+        "doc_id long, n_shingles long, hash_a long, hash_b long, matches int, core int, prefix array<long>",
     ).checkpoint()
 
     same = ["n_shingles", "hash_a", "hash_b"]
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node"))
     nodes = signed.join(classes.withColumnRenamed("node", "doc_id"), [*same, "doc_id"], "left_semi").withColumnRenamed("doc_id", "node")
-    facts = nodes.select("node", "n_shingles", "matches", "prefix")
-
-    postings = nodes.select(F.explode("prefix").alias("token"), "node")
-    shared = postings.groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi").select("token")
-    open_lists = postings.join(shared, "token").withColumn("component", F.col("node")).checkpoint()
-    meeting = open_lists.select(F.col("node").alias("doc_id")).distinct()
-    sets = docs.join(meeting, "doc_id", "left_semi").mapInArrow(_token_sets(size, tables), "node long, tokens array<long>").checkpoint()
+    postings = nodes.select(F.posexplode("prefix").alias("place", "token"), "node", "n_shingles", "core").select(
+        "token", "node", "n_shingles", (F.col("place") < F.col("core")).alias("in_core")
+    )
+    shared = postings.groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi"), F.max("in_core").alias("any_core"))
+    shared = shared.where("lo < hi AND any_core").select("token")
+    open_lists = postings.join(shared, "token").withColumn("component", F.col("node"))
+    open_lists = _with_partner_in_length(open_lists, percent).checkpoint()
+    meeting = open_lists.select("node").distinct().checkpoint()
+    if meeting.count() <= SMALL:
+        meeting = F.broadcast(meeting)
+    facts = signed.withColumnRenamed("doc_id", "node").join(meeting, "node", "left_semi").select("node", "matches", "prefix").checkpoint()
+    texts = docs.withColumnRenamed("doc_id", "node").join(meeting, "node", "left_semi")
+    sets = texts.mapInArrow(_token_sets(size, tables), "node long, tokens array<long>").checkpoint()
 
     links = components = None
-    pivots_per_list = 1
-    while not open_lists.isEmpty():
+    for pivots_per_list in PIVOTS:
         group = F.pmod(F.xxhash64("node", F.lit(pivots_per_list)), F.lit(pivots_per_list))
-        pivots = open_lists.groupBy("token", group.alias("part")).agg(F.min("node").alias("pivot")).select("token", "pivot")
-        if components is not None:
-            of = components.select(F.col("node").alias("pivot"), F.col("component").alias("pivot_component"))
-            pivots = pivots.join(of, "pivot", "left").withColumn("pivot_component", F.coalesce("pivot_component", "pivot"))
-        else:
-            pivots = pivots.withColumn("pivot_component", F.col("pivot"))
-        pivots = pivots.checkpoint()
-        pairs = (
-            open_lists.alias("x").join(pivots.alias("p"), (F.col("x.token") == F.col("p.token")) & (F.col("component") != F.col("pivot_component")))
-            .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+        chosen = open_lists.groupBy("token", group.alias("part")).agg(F.min("node").alias("node")).drop("part")
+        pivots = open_lists.join(chosen, ["token", "node"], "left_semi").checkpoint()
+        named = pivots.select(*(F.col(c).alias(f"pivot_{c}") for c in pivots.columns))
+        shorter, longer = F.least("n_shingles", "pivot_n_shingles"), F.greatest("n_shingles", "pivot_n_shingles")
+        may_link = (
+            (F.col("component") != F.col("pivot_component")) & (100 * shorter >= percent * longer)
+            & (F.col("in_core") | (F.col("n_shingles") > F.col("pivot_n_shingles")))
+            & (F.col("pivot_in_core") | (F.col("pivot_n_shingles") > F.col("n_shingles")))
         )
-        least = F.lit(percent)
-        sized = _with(pairs, facts.select("node", "n_shingles")).where(
-            100 * F.least("n_shingles_a", "n_shingles_b") >= least * F.greatest("n_shingles_a", "n_shingles_b")
-        ).select("a", "b")
-        likely = _with(sized, facts.select("node", "matches", "prefix")).where(
+        pairs = open_lists.join(named, (F.col("token") == F.col("pivot_token")) & may_link).select(
+            F.least("node", "pivot_node").alias("node_a"), F.greatest("node", "pivot_node").alias("node_b")
+        ).distinct()
+        likely = _with(pairs, facts).where(
             F.size(F.array_intersect("prefix_a", "prefix_b")) >= F.least("matches_a", "matches_b")
         ).select("a", "b")
         both = F.size(F.array_intersect("tokens_a", "tokens_b"))
-        found = _with(likely, sets).where(
-            (100 + least) * both >= least * (F.size("tokens_a") + F.size("tokens_b"))
+        found = _with(likely.toDF("node_a", "node_b"), sets).where(
+            (100 + percent) * both >= percent * (F.size("tokens_a") + F.size("tokens_b"))
         ).select("a", "b").checkpoint()
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
-        rest = open_lists.drop("component").join(
-            pivots.select("token", F.col("pivot").alias("node")), ["token", "node"], "left_anti"
-        ).join(components, "node", "left").select("token", "node", F.coalesce("component", "node").alias("component"))
-        mixed = rest.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("token")
+        rest = open_lists.join(pivots.select("token", "node"), ["token", "node"], "left_anti")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            components = connected_components(links)
+            rest = rest.drop("component").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        mixed = rest.groupBy("token").agg(
+            F.min("component").alias("lo"), F.max("component").alias("hi"), F.ceil(F.count("*") / BLOCK).alias("parts")
+        ).where("lo < hi").select("token", "parts")
         open_lists = rest.join(mixed, "token").checkpoint()
-        pivots_per_list *= 8
+        if open_lists.isEmpty():
+            break
+        if pivots_per_list == PIVOTS[-1]:
+            own, other = F.pmod(F.xxhash64("node"), F.col("parts")), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+            cells = open_lists.select("token", "node", "component", own.alias("own"), other.alias("other")).select(
+                "token", "node", "component", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")
+            )
+            cell = ["token", "one", "two"]
+            found = cells.join(sets, "node").repartition(*cell).sortWithinPartitions(*cell).select(
+                F.xxhash64(*cell).alias("cell"), "node", "component", "tokens"
+            ).mapInArrow(_compare_cells(percent), "a long, b long").distinct().checkpoint()
+            if not found.isEmpty():
+                components = connected_components(found if links is None else links.union(found))
+        else:
+            open_lists = open_lists.drop("parts")
 
     of_class = classes if components is None else classes.join(components, "node", "left").withColumn(
         "node", F.coalesce("component", "node")

@@ -34,29 +34,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.arrays import blocks, mix, text_bytes
+from ledgerline.llm.arrays import blocks, inverse_powers, mix, prefix_hashes, span_hashes, text_bytes
 from ledgerline.sources.tables import checkpoint_dir, read_table
 
 SHALLOW = 32
 MOST_SEGMENTS = 50_000
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BACK = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_powers: dict[int, np.ndarray] = {}
-
-
-def _power(base: np.uint64, n: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for i below n, kept for the next block."""
-    if len(_powers.get(int(base), ())) < n:
-        _powers[int(base)] = np.multiply.accumulate(np.append(np.uint64(1), np.full(max(n, 1 << 21), base, np.uint64)))
-    return _powers[int(base)][:n]
-
-
-def _prefix_sums(raw: np.ndarray) -> np.ndarray:
-    return np.append(np.uint64(0), np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(raw))))
-
-
-def _spans(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    return mix((sums[end] - sums[start]) * _power(_BACK, len(sums))[start])
+_PLACE = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def anchored_segments(raw: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -65,10 +48,10 @@ def anchored_segments(raw: np.ndarray, offsets: np.ndarray, length: int) -> tupl
     sizes = np.diff(offsets)
     if not (sizes >= length).any():
         return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64, np.int64))
-    sums = _prefix_sums(raw)
+    sums = prefix_hashes(raw)
     places = len(raw) - gram + 1
     bits = np.uint64(len(raw).bit_length())
-    keys = mix((sums[gram:] - sums[:-gram]) * _power(_BACK, places))
+    keys = mix((sums[gram:] - sums[:-gram]) * inverse_powers(places))
     keys = (keys >> bits << bits) | np.arange(places, dtype=np.uint64)
     # The least key of each window, from running minima of blocks as long as a window.
     padded = np.append(keys, np.full(-places % windows, np.iinfo(np.uint64).max)).reshape(-1, windows)
@@ -88,8 +71,8 @@ def anchored_segments(raw: np.ndarray, offsets: np.ndarray, length: int) -> tupl
     anchor = anchors[new]
     row = np.searchsorted(offsets, first, side="right") - 1
     left = anchor - first
-    segment = mix(_spans(sums, first, end) + left.astype(np.uint64) * _BASE + (end - first).astype(np.uint64))
-    return _spans(sums, anchor, anchor + gram), segment, row, first - offsets[row], end - first, left
+    segment = mix(span_hashes(sums, first, end) + left.astype(np.uint64) * _PLACE + (end - first).astype(np.uint64))
+    return span_hashes(sums, anchor, anchor + gram), segment, row, first - offsets[row], end - first, left
 
 
 def _segments(length: int):
@@ -255,7 +238,7 @@ def _window_hashes(length: int):
             for r in batch.to_pylist():
                 raw = np.frombuffer(r["bytes"], np.uint8)
                 at = np.arange(len(raw) - length + 1)
-                hashes = _spans(_prefix_sums(raw), at, at + length).view(np.int64)
+                hashes = span_hashes(prefix_hashes(raw), at, at + length).view(np.int64)
                 n = len(at)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes), pa.array(np.full(n, r["row_key"])), pa.array(r["start"] + at), pa.array(np.full(n, r["alone"]))],
@@ -304,12 +287,16 @@ def remove_repeated_spans(docs: DataFrame, length: int = 400, most: int = MOST_S
     )
     places = segments.groupBy("anchor", "segment").agg(F.count("*").alias("n"))
     anchors = places.groupBy("anchor").agg(F.sum("n").alias("places"), F.count("*").alias("kinds"), F.min("n").alias("fewest")).where("places > 1")
-    repeated = segments.join(anchors, "anchor").checkpoint()
+    # Written first: Spark can then split a passage's rows over many tasks in the join.
+    marks = places.join(anchors, "anchor").drop("places").checkpoint()
+    repeated = segments.join(marks, ["anchor", "segment"]).checkpoint()
 
     # Equal segments: one stands for all where others share its anchor.
     mixed = repeated.where("kinds > 1 AND fewest = 1")
-    counted = mixed.groupBy("anchor", "segment").agg(F.count("*").alias("n"), F.min("row_key").alias("row_key"))
-    stands = mixed.join(counted, ["anchor", "segment", "row_key"]).groupBy("anchor", "segment", "row_key", "size", "left", "kinds", "n").agg(F.min("start").alias("start"))
+    first = mixed.where("n > 1").groupBy("anchor", "segment").agg(F.min("row_key").alias("row_key"))
+    many = mixed.where("n > 1").join(first, ["anchor", "segment", "row_key"]).groupBy("anchor", "segment", "row_key", "size", "left", "kinds", "n").agg(F.min("start").alias("start"))
+    columns = ["anchor", "row_key", "start", "size", "left", "kinds", "n"]
+    stands = mixed.where("n = 1").select(columns).union(many.select(columns))
     wanted = stands.groupBy("row_key").agg(
         F.collect_list(F.struct("anchor", "start", "size", "left", (F.col("n") == 1).alias("alone"), (F.col("kinds") <= most).alias("few"))).alias("wanted")
     )
@@ -321,8 +308,7 @@ def remove_repeated_spans(docs: DataFrame, length: int = 400, most: int = MOST_S
     again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
     by_hash = windows.where("alone").join(again, "window").select("row_key", "start", (F.col("start") + length).alias("end"))
 
-    alike = repeated.groupBy("anchor", "segment").agg(F.count("*").alias("n")).where("n > 1")
-    whole = repeated.join(alike, ["anchor", "segment"]).select("row_key", "start", (F.col("start") + F.col("size")).alias("end"))
+    whole = repeated.where("n > 1").select("row_key", "start", (F.col("start") + F.col("size")).alias("end"))
     spans = whole.union(compared).union(by_hash).groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     none = F.array().cast("array<struct<start:bigint,end:bigint>>")
     covered = texts.join(spans, "row_key", "left").select(*carried, "text", F.coalesce("spans", none).alias("spans"))
