@@ -44,6 +44,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.arrays import Words, blocks, mix, shingles, words
+from ledgerline.llm.lineage import frees_shuffles
 from ledgerline.operators.graph import connected_components
 from ledgerline.sources.tables import checkpoint_dir, read_table
 
@@ -117,7 +118,8 @@ def _matches(tokens: np.ndarray, required: int) -> int:
     best, least = 1, np.inf
     for k in range(1, min(MOST_MATCHES, required) + 1):
         # Of the documents that hold prefix n-grams, at most hits / k hold k of them.
-        cost = (n - required + k) + hits[n - required + k - 1] / k * (1 + n / 16)
+        # One unit is an n-gram moved: each posting is one, each candidate to verify a whole set.
+        cost = (n - required + k) + hits[n - required + k - 1] / k * n
         if cost < least:
             best, least = k, cost
     return best
@@ -219,6 +221,9 @@ def _pairs(rows: list[tuple[int, int]]) -> pa.RecordBatch:
 
 def _with(pairs: DataFrame, facts: DataFrame) -> DataFrame:
     """Attach what is known of both documents of each pair (``node_a``, ``node_b``), as ``<name>_a`` and ``<name>_b``."""
+    pairs = pairs.checkpoint()
+    named = pairs.select(F.explode(F.array("node_a", "node_b")).alias("node")).distinct().checkpoint()
+    facts = facts.join(F.broadcast(named) if named.count() <= SMALL else named, "node", "left_semi")
     for side in "ab":
         pairs = pairs.join(facts.select(*(F.col(c).alias(f"{c}_{side}") for c in facts.columns)), f"node_{side}")
     return pairs.withColumnsRenamed({"node_a": "a", "node_b": "b"})
@@ -237,6 +242,7 @@ def _with_partner_in_length(lists: DataFrame, percent: int) -> DataFrame:
     return either.join(near, (F.col("token") == F.col("near")) & (F.col("band") == F.col("near_band")), "left_semi").drop("band").distinct()
 
 
+@frees_shuffles
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_shingles`` and ``component_id``.
 

@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.arrays import blocks, inverse_powers, mix, prefix_hashes, span_hashes, text_bytes
+from ledgerline.llm.lineage import frees_shuffles
 from ledgerline.sources.tables import checkpoint_dir, read_table
 
 SHALLOW = 32
@@ -274,6 +275,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+@frees_shuffles
 def remove_repeated_spans(docs: DataFrame, length: int = 400, most: int = MOST_SEGMENTS) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``n_bytes``, ``n_removed``, ``removed`` (ranges) and ``kept`` (binary).
 
