@@ -39,13 +39,17 @@ def read_delimited(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def ingest_raw(spark: SparkSession, source_dir: str, raw_dir: str,
-               tables: tuple[str, ...] = RAW_TABLES, suffix: str = ".csv") -> DataFrame:
+               tables: tuple[str, ...] = RAW_TABLES, suffix: str = ".csv",
+               file_names: dict[str, str] | None = None) -> DataFrame:
     """Read every listed file ``<source_dir>/<table><suffix>`` and store it as a raw table.
 
+    ``file_names`` gives the names, without suffix, of files not named after their table:
+    ``{"standing_order": "order"}`` for the bank's own set.
+
     All files are opened before anything is stored, so a missing file fails
     the run with no table replaced.  Returns the stored row count per table.
     """
-    frames = {t: read_delimited(spark, f"{source_dir.rstrip('/')}/{t}{suffix}", t) for t in tables}
+    frames = {t: read_delimited(spark, f"{source_dir.rstrip('/')}/{(file_names or {}).get(t, t)}{suffix}", t) for t in tables}
     counts = []
     for name, df in frames.items():
         write_table(df, raw_dir, name)

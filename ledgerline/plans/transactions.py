@@ -323,12 +323,16 @@ def loan_repayment_history(loan: DataFrame, trans: DataFrame, end_date: str = DA
     )
 
 
-def partner_reach_approx(trans: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct transfer partners per account (HyperLogLog++), exact transfer counts."""
+def partner_reach_approx(trans: DataFrame) -> DataFrame:
+    """Distinct transfer partners and transfers per account.
+
+    Counted exactly in two steps: most accounts have few partners, where a sketch
+    is larger than the partners and off by more than 5 % after one collision.
+    """
     transfers = distinct_transactions(trans, "account_id", "bank", "account").where(F.col("bank").isNotNull() & F.col("account").isNotNull())
-    return transfers.groupBy("account_id").agg(
-        F.approx_count_distinct(F.xxhash64("bank", "account"), rsd).cast("double").alias("distinct_partners"),
-        F.count(F.lit(1)).alias("transfers"),
+    partners = transfers.groupBy("account_id", "bank", "account").agg(F.count(F.lit(1)).alias("transfers"))
+    return partners.groupBy("account_id").agg(
+        F.count(F.lit(1)).cast("double").alias("distinct_partners"), F.sum("transfers").alias("transfers")
     )
 
 
@@ -353,11 +357,14 @@ def amount_quantiles_approx(trans: DataFrame, accuracy: int = 10000) -> DataFram
 
 
 def approx_active_accounts_by_month(trans: DataFrame, rsd: float = 0.01) -> DataFrame:
-    tx = trans.withColumn("booking_date", packed_date("date")).where(F.col("booking_date").isNotNull())
+    """Transactions per month, and about how many accounts they touch: one sketch a month, over distinct rows."""
+    tx = distinct_transactions(trans, "account_id", "date").withColumn("booking_date", packed_date("date")).where(
+        F.col("booking_date").isNotNull()
+    )
     return (
         tx.groupBy(F.year("booking_date").alias("year"), F.month("booking_date").alias("month"))
         .agg(
-            F.count_distinct("trans_id").alias("transactions"),
+            F.count(F.lit(1)).alias("transactions"),
             F.approx_count_distinct("account_id", rsd).cast("double").alias("active_accounts"),
         )
     )

@@ -12,6 +12,7 @@ session's warehouse folder (``spark.sql.warehouse.dir``).
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from dataclasses import dataclass
@@ -110,9 +111,11 @@ def lake_for(spark: SparkSession, source_folder: str) -> Lake:
     """The lake holding the layers built from one source folder.
 
     Layers built from different sources live side by side, named after the
-    source folder, so that one source's run never replaces another's tables.
+    source folder and a hash of its whole path, so that one source's run never
+    replaces another's tables.
     """
-    base = os.path.basename(source_folder.rstrip("/")) or "source"
+    path = source_folder.rstrip("/")
+    base = f"{os.path.basename(path) or 'source'}-{hashlib.sha256(path.encode()).hexdigest()[:8]}"
     return Lake(f"{lake_root(spark).rstrip('/')}/{re.sub(r'[^A-Za-z0-9_.-]', '_', base)}")
 
 

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from ledgerline.plans.households import household_components, run_household_components
@@ -64,3 +66,12 @@ def test_long_chain_settles(spark):
     got = {(r.household_id, r.household_clients, r.household_accounts)
            for r in household_components(clients, disp).collect()}
     assert got == {(0, n, n - 1)}
+
+
+def test_shuffled_chain_of_many_clients(spark):
+    ids = random.Random(1).sample(range(1, 10_000), 300)
+    links = [(a, k) for k, (a, b) in enumerate(zip(ids, ids[1:])) for a in (a, b)]
+    clients = spark.createDataFrame([(i,) for i in ids], "client_id long")
+    disp = spark.createDataFrame(links, "client_id long, account_id long")
+    got = household_components(clients, disp).collect()
+    assert {(r.household_id, r.household_clients, r.household_accounts) for r in got} == {(min(ids), 300, 299)}
