@@ -48,15 +48,18 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
 
 
-def transaction_stream(spark: SparkSession, source: str, files_per_batch: int = 1,
-                       file_pattern: str | None = None) -> DataFrame:
+def transaction_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
     """Raw transactions arriving as Parquet files in ``source``, oldest file first."""
     reader = spark.readStream.schema(RAW_SCHEMAS["trans"]).option("maxFilesPerTrigger", files_per_batch)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     return reader.parquet(source)
 
 
+def stored_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw ``trans`` table of a folder as a stream, be it one file or a folder of part files."""
+    # As a pattern, the path may name a file; as a plain path, a stream takes folders only.
+    return transaction_stream(spark, f"{data_dir.rstrip('/')}/trans.parque[t]")
+
+
 def _run(writer, available_now: bool):
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
@@ -118,7 +121,7 @@ def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, s
 def run_stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw trans table into the cleaned stream table and return that table."""
     target, checkpoint = _stream_paths(spark, data_dir, "clean_trans")
-    stream = transaction_stream(spark, data_dir, file_pattern="trans.parquet")
+    stream = stored_transaction_stream(spark, data_dir)
     stream_clean_transactions(stream, target, checkpoint)
     return spark.read.parquet(target)
 
@@ -126,7 +129,7 @@ def run_stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFra
 def run_stream_daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _stream_paths(spark, data_dir, "daily_turnover")
     table = KeyedTable(spark, target, ["account_id", "booking_date"], TURNOVER_SCHEMA)
-    stream = transaction_stream(spark, data_dir, file_pattern="trans.parquet")
+    stream = stored_transaction_stream(spark, data_dir)
     stream_into_keyed_table(daily_turnover_updates(stream), table, checkpoint)
     return table.read()
 
@@ -134,7 +137,7 @@ def run_stream_daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_overdraft_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _stream_paths(spark, data_dir, "overdraft_alerts")
     table = KeyedTable(spark, target, ["account_id"], ALERT_SCHEMA)
-    stream = transaction_stream(spark, data_dir, file_pattern="trans.parquet")
+    stream = stored_transaction_stream(spark, data_dir)
     stream_into_keyed_table(overdraft_alert_updates(stream), table, checkpoint)
     return table.read()
 

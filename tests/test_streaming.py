@@ -115,3 +115,16 @@ def test_late_rows_replace_alerts_and_copies_count_once(spark, tmp_path):
         (1, dt.date(1995, 5, 3), D("0.00"), D("5.00"), 1),
         (2, dt.date(1995, 5, 1), D("70.00"), D("0.00"), 1),
     ]
+
+
+def test_streams_read_a_table_of_part_files(spark, scratch, tmp_path):
+    # Made up: every fiftieth balance is overdrawn, so that there are alerts.
+    overdrawn = F.when(F.col("trans_id") % 50 == 0, F.lit(-1).cast("decimal(18,2)")).otherwise(F.col("balance"))
+    raw = spark.read.parquet(data_dir("sf0.001") + "/trans.parquet").withColumn("balance", overdrawn)
+    sources = []
+    for name, parts in (("one", 1), ("many", 3)):
+        sources.append(str(tmp_path / name / "raw"))  # folders of the same last name
+        raw.repartition(parts).write.parquet(f"{sources[-1]}/trans.parquet")
+    for run in (st.run_stream_clean_transactions, st.run_stream_daily_turnover, st.run_stream_overdraft_alerts):
+        one, many = (run(spark, s).count() for s in sources)
+        assert one == many > 0
