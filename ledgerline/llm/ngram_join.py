@@ -18,7 +18,7 @@ Steps, each a Spark job over all documents:
 1. Count words and n-grams into tables of a fixed size, which estimate how many
    documents hold an n-gram. They only set the order and the cost, so their
    rounding cannot lose a link. Levels are integers: each executor sorts alike.
-2. Write each document's size, set hashes and prefix. Equal sets collapse to one
+2. Write each document's size, set hashes, prefix and parities. Equal sets collapse to one
    representative, so groups of exact copies cost one row.
 3. Within the documents that share a prefix n-gram, compare all with one pivot, then
    with some more, instead of with each other. What links merges, and a pivot leaves
@@ -28,6 +28,11 @@ Steps, each a Spark job over all documents:
    quite alike. These lists are cut into blocks, and each pair of blocks is compared in
    one task that returns links only. So no link between components is missed.
 
+Whole sets are moved only for documents whose parities allow a link. N-grams fall into
+buckets, one or two for each; a parity is one bit that tells if a bucket holds an odd number
+of them. Every bit in which two documents differ stands for an n-gram that only one of them
+has, so too many such bits rule a link out, and no link is ever lost.
+
 Null and empty texts have no n-grams and link with nothing. A text of fewer than
 ``size`` words is one n-gram. Rows that share a document id are one node of the
 graph; a row with a null id takes the component of equal texts, or null.
@@ -36,11 +41,11 @@ graph; a row with a null id takes the component of equal texts, or null.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.arrays import Words, blocks, mix, shingles, words
@@ -145,10 +150,18 @@ def _arrays(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows).view(np.int64)))
 
 
+def _parities(row: np.ndarray) -> np.ndarray:
+    """One bit per bucket, in a power of two of 64-bit words; buckets are the low bits of tokens, so halves fold."""
+    width = 64 << max(0, (len(row) - 1) // 64).bit_length()
+    odd = np.bincount((row & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
+
+
 def _signatures(size: int, percent: int, tables: tuple[np.ndarray, np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in _sets(size, tables)(batches):
             prefixes, cores, matches, sums = [], [], [], np.zeros((2, len(rows)), np.uint64)
+            parities = [_parities(row) for row in rows]
             for i, row in enumerate(rows):
                 required = -(-percent * len(row) // 100)
                 k = _matches(row, required) if len(row) else 1
@@ -159,8 +172,8 @@ def _signatures(size: int, percent: int, tables: tuple[np.ndarray, np.ndarray]):
                 sums[0, i], sums[1, i] = mix(row).sum(), mix(~row).sum()
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array([len(x) for x in rows], pa.int64()), *(pa.array(x.view(np.int64)) for x in sums),
-                 pa.array(matches, pa.int32()), pa.array(cores, pa.int32()), _arrays(prefixes)],
-                ["doc_id", "n_shingles", "hash_a", "hash_b", "matches", "core", "prefix"],
+                 pa.array(matches, pa.int32()), pa.array(cores, pa.int32()), _arrays(prefixes), _arrays(parities)],
+                ["doc_id", "n_shingles", "hash_a", "hash_b", "matches", "core", "prefix", "parities"],
             )
 
     return run
@@ -195,38 +208,84 @@ def _links(rows: list[tuple[int, int, np.ndarray]], percent: int) -> list[tuple[
     return [(rows[i][0], rows[j][0]) for i, j in np.argwhere(linked & (component[:, None] < component))]
 
 
-def _compare_cells(percent: int):
-    """Over rows sorted by cell, of at most two blocks each."""
+def _may_link(rows: list[tuple[int, int, int, np.ndarray]], percent: int) -> np.ndarray:
+    """Which of the (node, component, size, parities) rows may link with one of another component."""
+    component, sizes = np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
+    widths, may = np.array([len(r[3]) for r in rows]), np.zeros(len(rows), bool)
+    for width in np.unique(widths):
+        wide = np.flatnonzero(widths >= width)
+        folded = np.stack([np.bitwise_xor.reduce(rows[i][3].view(np.uint64).reshape(-1, width)) for i in wide])
+        for at in np.flatnonzero(widths[wide] == width):
+            i = wide[at]
+            differ = np.maximum(np.bitwise_count(folded ^ folded[at]).sum(axis=1, dtype=np.int64), np.abs(sizes[wide] - sizes[i]))
+            near = (component[wide] != component[i]) & ((100 + percent) * differ <= (100 - percent) * (sizes[wide] + sizes[i]))
+            may[wide[near]] = True
+            may[i] |= near.any()
+    return may
+
+
+def _each_cell(batches: Iterator[pa.RecordBatch], columns: list[str], array: str) -> Iterator[tuple[int, list[tuple]]]:
+    """Cells of at most two blocks each, from rows sorted by cell; a row's last part is its array."""
+    rows: list[tuple] = []
+    now = None
+    for batch in batches:
+        keys = (batch.column(c).to_pylist() for c in ("cell", *columns))
+        for values, (cell, *row) in zip(batch.column(array), zip(*keys)):
+            if cell != now:
+                if len(rows) > 1:
+                    yield now, rows
+                now, rows = cell, []
+            rows.append((*row, values.values.to_numpy()))
+    if len(rows) > 1:
+        yield now, rows
+
+
+def _narrow_cells(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell, rows in _each_cell(batches, ["node", "component", "n_shingles"], "parities"):
+            kept = [(cell, *rows[i][:2]) for i in np.flatnonzero(_may_link(rows, percent))]
+            if kept:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*kept)], ["cell", "node", "component"])
 
+    return run
+
+
+def _compare_cells(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple[int, int, np.ndarray]] = []
-        now = None
-        for batch in batches:
-            found = []
-            keys = (batch.column(c).to_pylist() for c in ("cell", "node", "component"))
-            for cell, node, component, tokens in zip(*keys, batch.column("tokens")):
-                if cell != now:
-                    found += _links(rows, percent) if len(rows) > 1 else []
-                    now, rows = cell, []
-                rows.append((node, component, tokens.values.to_numpy()))
-            yield _pairs(found)
-        yield _pairs(_links(rows, percent) if len(rows) > 1 else [])
+        for _, rows in _each_cell(batches, ["node", "component"], "tokens"):
+            if found := _links(rows, percent):
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
 
     return run
 
 
-def _pairs(rows: list[tuple[int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*rows)) or [(), ()]], ["a", "b"])
+def _differing_parities(a: str, b: str) -> Column:
+    """Number of bits in which two parity columns differ, the longer one folded to the shorter."""
+    width = F.least(F.size(a), F.size(b))
 
+    def word(parities: str, k: Column) -> Column:
+        places = F.sequence(k, F.size(parities) - 1, width)
+        return F.aggregate(places, F.lit(0).cast("long"), lambda folded, i: folded.bitwiseXOR(F.get(parities, i)))
 
-def _with(pairs: DataFrame, facts: DataFrame) -> DataFrame:
-    """Attach what is known of both documents of each pair (``node_a``, ``node_b``), as ``<name>_a`` and ``<name>_b``."""
+    return F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0), lambda n, k: n + F.bit_count(word(a, k).bitwiseXOR(word(b, k))))
+
+
+def _only(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of some nodes; ``nodes`` is a checkpoint."""
+    return rows.join(F.broadcast(nodes) if nodes.count() <= SMALL else nodes, "node", "left_semi")
+
+
+def _with(pairs: DataFrame, facts: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Attach what is known of both documents of each pair (``a``, ``b``), as ``<name>_a`` and ``<name>_b``.
+
+    ``facts`` looks up rows of the nodes that it is given.
+    """
     pairs = pairs.checkpoint()
-    named = pairs.select(F.explode(F.array("node_a", "node_b")).alias("node")).distinct().checkpoint()
-    facts = facts.join(F.broadcast(named) if named.count() <= SMALL else named, "node", "left_semi")
+    found = facts(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint())
     for side in "ab":
-        pairs = pairs.join(facts.select(*(F.col(c).alias(f"{c}_{side}") for c in facts.columns)), f"node_{side}")
-    return pairs.withColumnsRenamed({"node_a": "a", "node_b": "b"})
+        named = found.select(*(F.col(c).alias(side if c == "node" else f"{c}_{side}") for c in found.columns))
+        pairs = pairs.join(named, side)
+    return pairs
 
 
 def _with_partner_in_length(lists: DataFrame, percent: int) -> DataFrame:
@@ -253,7 +312,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     tables = rarity_tables(docs, size)
     signed = docs.mapInArrow(
         _signatures(size, percent, tables),
-        "doc_id long, n_shingles long, hash_a long, hash_b long, matches int, core int, prefix array<long>",
+        "doc_id long, n_shingles long, hash_a long, hash_b long, matches int, core int, prefix array<long>, parities array<long>",
     ).checkpoint()
 
     same = ["n_shingles", "hash_a", "hash_b"]
@@ -266,12 +325,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     shared = shared.where("lo < hi AND any_core").select("token")
     open_lists = postings.join(shared, "token").withColumn("component", F.col("node"))
     open_lists = _with_partner_in_length(open_lists, percent).checkpoint()
-    meeting = open_lists.select("node").distinct().checkpoint()
-    if meeting.count() <= SMALL:
-        meeting = F.broadcast(meeting)
-    facts = signed.withColumnRenamed("doc_id", "node").join(meeting, "node", "left_semi").select("node", "matches", "prefix").checkpoint()
-    texts = docs.withColumnRenamed("doc_id", "node").join(meeting, "node", "left_semi")
-    sets = texts.mapInArrow(_token_sets(size, tables), "node long, tokens array<long>").checkpoint()
+    known = signed.withColumnRenamed("doc_id", "node").select("node", "n_shingles", "matches", "prefix", "parities")
+    texts = docs.withColumnRenamed("doc_id", "node")
+
+    def facts(nodes: DataFrame) -> DataFrame:
+        return _only(known, nodes)
+
+    def sets(nodes: DataFrame) -> DataFrame:
+        return _only(texts, nodes).mapInArrow(_token_sets(size, tables), "node long, tokens array<long>").checkpoint()
 
     links = components = None
     for pivots_per_list in PIVOTS:
@@ -286,13 +347,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             & (F.col("pivot_in_core") | (F.col("pivot_n_shingles") > F.col("n_shingles")))
         )
         pairs = open_lists.join(named, (F.col("token") == F.col("pivot_token")) & may_link).select(
-            F.least("node", "pivot_node").alias("node_a"), F.greatest("node", "pivot_node").alias("node_b")
+            F.least("node", "pivot_node").alias("a"), F.greatest("node", "pivot_node").alias("b")
         ).distinct()
         likely = _with(pairs, facts).where(
-            F.size(F.array_intersect("prefix_a", "prefix_b")) >= F.least("matches_a", "matches_b")
+            (F.size(F.array_intersect("prefix_a", "prefix_b")) >= F.least("matches_a", "matches_b"))
+            & ((100 + percent) * _differing_parities("parities_a", "parities_b")
+               <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b")))
         ).select("a", "b")
         both = F.size(F.array_intersect("tokens_a", "tokens_b"))
-        found = _with(likely.toDF("node_a", "node_b"), sets).where(
+        found = _with(likely, sets).where(
             (100 + percent) * both >= percent * (F.size("tokens_a") + F.size("tokens_b"))
         ).select("a", "b").checkpoint()
         rest = open_lists.join(pivots.select("token", "node"), ["token", "node"], "left_anti")
@@ -309,11 +372,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         if pivots_per_list == PIVOTS[-1]:
             own, other = F.pmod(F.xxhash64("node"), F.col("parts")), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
             cells = open_lists.select("token", "node", "component", own.alias("own"), other.alias("other")).select(
-                "token", "node", "component", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")
+                F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "node", "component"
             )
-            cell = ["token", "one", "two"]
-            found = cells.join(sets, "node").repartition(*cell).sortWithinPartitions(*cell).select(
-                F.xxhash64(*cell).alias("cell"), "node", "component", "tokens"
+            parities = facts(open_lists.select("node").distinct().checkpoint()).select("node", "n_shingles", "parities")
+            near = cells.join(parities, "node").repartition("cell").sortWithinPartitions("cell").mapInArrow(
+                _narrow_cells(percent), "cell long, node long, component long"
+            ).checkpoint()
+            compared = sets(near.select("node").distinct().checkpoint())
+            found = near.join(compared, "node").select("cell", "node", "component", "tokens").repartition("cell").sortWithinPartitions(
+                "cell"
             ).mapInArrow(_compare_cells(percent), "a long, b long").distinct().checkpoint()
             if not found.isEmpty():
                 components = connected_components(found if links is None else links.union(found))
