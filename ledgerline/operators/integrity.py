@@ -30,21 +30,15 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
 
     Rows holding one value are copies when the smallest and the largest row,
     compared column by column with nulls equal, are the same row.
+    Keys are counted first, so whole rows are compared for null and repeated keys only.
     """
+    suspect = key_counts(df, key).where(F.col("key_value").isNull() | (F.col("occurrences") > 1))
     whole_row = F.struct(*[F.col(c) for c in df.columns])
-    return (
-        df.groupBy(F.col(key).alias("key_value"))
-        .agg(
-            F.count(F.lit(1)).alias("occurrences"),
-            F.min(whole_row).alias("_lo"),
-            F.max(whole_row).alias("_hi"),
-        )
-        .where(F.col("key_value").isNull() | (F.col("occurrences") > 1))
-        .select(
-            "key_value",
-            "occurrences",
-            F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical_rows"),
-        )
+    rows = df.select(F.col(key).alias("row_key"), whole_row.alias("whole_row"))
+    found = rows.join(suspect, F.col("row_key").eqNullSafe(F.col("key_value")), "left_semi")
+    return found.groupBy(F.col("row_key").alias("key_value")).agg(
+        F.count(F.lit(1)).alias("occurrences"),
+        F.min("whole_row").eqNullSafe(F.max("whole_row")).alias("identical_rows"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.ordered import ordered_prefix_sum
@@ -20,13 +20,20 @@ def to_long(df: DataFrame, columns: list[str], value_type: str = "double",
 
 
 def exact_medians(long: DataFrame) -> DataFrame:
-    """Per feature, the median of ``value``: the mean of the two middle values for an even count."""
-    ranked = ordered_prefix_sum(long, ["feature"], ["value"], None, "_rank")
-    counts = long.groupBy("feature").agg(F.count(F.lit(1)).alias("_n"))
-    lo = F.floor((F.col("_n") - 1) / 2)
-    hi = F.ceil((F.col("_n") - 1) / 2)
-    middle = ranked.join(F.broadcast(counts), "feature").where((F.col("_rank") == lo) | (F.col("_rank") == hi))
-    return middle.groupBy("feature").agg(F.avg("value").alias("median"))
+    """Per feature, the median of ``value``: the mean of the two middle values for an even count.
+
+    Equal values are counted before they are ordered, so a value that most rows share is one row.
+    """
+    counted = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_rows"))
+    before = ordered_prefix_sum(counted, ["feature"], ["value"], "_rows", "_before")
+    totals = counted.groupBy("feature").agg(F.sum("_rows").alias("_n"))
+
+    def holds(place: Column) -> Column:
+        return ((F.col("_before") <= place) & (place < F.col("_before") + F.col("_rows"))).cast("int")
+
+    halves = holds(F.floor((F.col("_n") - 1) / 2)) + holds(F.ceil((F.col("_n") - 1) / 2))
+    middle = before.join(F.broadcast(totals), "feature").withColumn("_halves", halves).where("_halves > 0")
+    return middle.groupBy("feature").agg((F.sum(F.col("value") * F.col("_halves")) / 2).alias("median"))
 
 
 def modes(long: DataFrame) -> DataFrame:

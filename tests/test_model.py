@@ -51,8 +51,8 @@ def test_split_largest_remainder(spark):
 def test_exact_median_and_auc_operators(spark):
     from ledgerline.operators.metrics import classification_metrics, roc_auc
     from ledgerline.operators.stats import exact_medians, modes
-    long = spark.createDataFrame([("a", float(v)) for v in (1, 2, 3, 10)] + [("b", 5.0)], "feature string, value double")
-    assert {r.feature: r.median for r in exact_medians(long).collect()} == {"a": 2.5, "b": 5.0}
+    long = spark.createDataFrame([("a", float(v)) for v in (1, 2, 3, 10)] + [("b", 5.0)] + [("c", 1.0)] * 500 + [("c", 0.0)] * 3, "feature string, value double")
+    assert {r.feature: r.median for r in exact_medians(long).collect()} == {"a": 2.5, "b": 5.0, "c": 1.0}
     cats = spark.createDataFrame([("g", "Male"), ("g", "Female"), ("g", "Male"), ("g", "Female")], "feature string, value string")
     assert modes(cats).first()["mode"] == "Female"
     scored = spark.createDataFrame(
