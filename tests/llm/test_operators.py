@@ -160,6 +160,23 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
     assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(frame(spark, ODD), model).collect())
 
 
+def test_forms_of_an_insult_share_a_weight(spark):
+    rng = random.Random(9)
+    words = [f"{a}{b}{c}" for a in ("lor", "mé", "tan") for b in ("ipsu", "dolo") for c in ("m", "ren", "sit")]
+    endings = [f"{a}{b}" for a in "aeiouäé" for b in ("", "n", "r", "st", "ment", "keit", "ción")]
+    rows = []
+    for i in range(400):
+        said = [" ".join(rng.choice(words) for _ in range(8)) for _ in range(5)]
+        if i % 4 == 0:
+            said[rng.randrange(5)] += f" zörkel{endings[i // 4 % len(endings)]}"  # made up: stands for an inflected insult
+        rows.append((i, ". ".join(said), int(i % 4 == 0)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(df.where("doc_id < 160"))  # the later texts hold nine forms that these don't
+    for r in toxicity.score_toxicity(df, model).where("doc_id >= 160").collect():
+        assert (r.score >= 0.3) == (r.doc_id % 4 == 0)
+        assert all("zörkel" in s.text for s in r.blamed)
+
+
 def test_quality_counts_and_base_rule(spark):
     rows = near_copies(8) + ODD + [(950, "a b c\na b c\nd a b c\n\n a"), (951, "g " * 80)]
     labels = spark.createDataFrame([(i, 1) for i, _ in rows], "doc_id long, quality int")
