@@ -2,15 +2,17 @@
 
 Every text gets a few counts and, from them, one value for each rule; a rule rejects
 texts whose value is above its cutoff. Cutoffs are not guessed: texts that people
-labelled as good are held out to test each candidate. With k of n good texts rejected,
-the candidate passes if so few would come with a probability of at most ``alpha`` even if
-``limit`` of all good texts were rejected (the exact lower tail of the binomial
-distribution). ``alpha`` is divided by the number of all tests, over all strata, rules and
-candidates (Bonferroni), and ``limit`` by the number of rules. So with confidence
-1 - alpha, the rules together reject at most ``limit`` of the good texts of each stratum.
-
-Strata are bands of length. In each, a rule takes the strictest candidate that passed;
-without one, for lack of good texts, it rejects nothing there.
+labelled as good are held out to test them. ``STEPS`` is a fixed list of cutoffs, and each
+step adds one to those before it, so that the rules together grow stricter. With k of n good
+texts rejected by all cutoffs up to a step, the step passes if so few would come with a
+probability of at most ``alpha``, divided by the number of strata, even if ``limit`` of all good
+texts were rejected (the exact lower tail of the binomial distribution). The first step that
+fails ends the list. As the order is fixed, the tests of a stratum need no further division of
+``alpha``: with confidence 1 - alpha, the rules together reject at most ``limit`` of the good
+texts of each stratum.
+
+Strata are bands of length. With the default limits, one needs 203 labelled good texts before
+any rule works there; with fewer, no such limit can be proven and the rules reject nothing.
 
 All steps are DataFrame expressions. Words are runs of characters other than the six ASCII
 white-space characters. A null text counts as empty; it has no words and fails the base rule.
@@ -32,6 +34,14 @@ CUTOFFS = {
     "repeat_share": (0.05, 0.1, 0.2, 0.3, 0.4),
     "mean_word_chars": (8.0, 10.0, 12.0, 15.0, 20.0),
 }
+#: Cutoffs in the order of their tests, each rule's loosest first. Good lists, forms and verse repeat
+#: themselves, so the rules on repetition come last, in turns, and cannot hold up the others.
+STEPS = [
+    (rule, CUTOFFS[rule][-1 - level])
+    for rules in (["symbol_share"], ["mean_word_chars"], ["repeat_share", "dup_line_share"])
+    for level in range(5)
+    for rule in rules
+]
 #: Lower ends of the strata, in words.
 STRATA = (0, 200, 1000)
 
@@ -86,16 +96,13 @@ def _lower_tail(k: str, n: str, p: float) -> Column:
             s -> s.total) END""")
 
 
-def safe_cutoffs(good: DataFrame, limit: float, alpha: float) -> DataFrame:
-    """Per ``stratum``: the strictest safe cutoff of each rule, or null. ``good`` holds the values of good texts."""
-    tests = len(STRATA) * sum(map(len, CUTOFFS.values()))
-    cells = [(rule, cutoff) for rule, cutoffs in CUTOFFS.items() for cutoff in cutoffs]
+def safe_steps(good: DataFrame, limit: float, alpha: float) -> DataFrame:
+    """Per ``stratum``: how many steps are safe; none is without a row. ``good`` has the ``step`` that rejects each good text."""
     tested = good.groupBy("stratum").agg(
-        F.count("*").alias("n"),
-        F.array(*(F.struct(F.lit(r).alias("rule"), F.lit(c).alias("cutoff"), F.count_if(F.col(r) > c).alias("k")) for r, c in cells)).alias("cells"),
-    ).select("stratum", "n", F.inline("cells"))
-    passed = tested.where(_lower_tail("k", "n", limit / len(CUTOFFS)) <= alpha / tests)
-    return passed.groupBy("stratum").agg(*(F.min(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"{r}_cutoff") for r in CUTOFFS))
+        F.count("*").alias("n"), F.array(*(F.count_if(F.col("step") <= i) for i in range(len(STEPS)))).alias("rejected")
+    ).select("stratum", "n", F.explode("rejected").alias("k"))
+    # k never falls from step to step, so no step passes after one that failed.
+    return tested.where(_lower_tail("k", "n", limit) <= alpha / len(STRATA)).groupBy("stratum").agg(F.count("*").alias("safe"))
 
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, limit: float = 0.02, alpha: float = 0.05) -> DataFrame:
@@ -105,15 +112,12 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, limit: float = 0.02,
     valued = text_counts(docs).select(
         "*", stratum.alias("stratum"), *(_value(rule).alias(rule) for rule in CUTOFFS),
         ((F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).alias("base_failed"),
-    ).checkpoint()
+    ).checkpoint().withColumn("step", F.least(F.lit(len(STEPS)), *(F.when(F.col(rule) > cutoff, i) for i, (rule, cutoff) in enumerate(STEPS))))
     good = valued.where("NOT base_failed").join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    cutoffs = F.broadcast(safe_cutoffs(good, limit, alpha))  # a row for each stratum
-    rejected = F.lit(False)
-    for rule in CUTOFFS:
-        rejected = rejected | F.coalesce(F.col(rule) > F.col(f"{rule}_cutoff"), F.lit(False))
-    return valued.join(cutoffs, "stratum", "left").select(
+    safe = F.broadcast(safe_steps(good, limit, alpha))  # a row for each stratum
+    return valued.join(safe, "stratum", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~rejected).alias("kept"),
+        (~F.col("base_failed") & (F.col("step") >= F.coalesce("safe", F.lit(0)))).alias("kept"),
     )
 
 

@@ -194,6 +194,17 @@ def test_quality_counts_and_base_rule(spark):
     assert len(got) == len(rows)
 
 
+@pytest.mark.parametrize("labelled", [202, 203])
+def test_quality_rules_work_from_203_good_texts(spark, labelled):
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(60))) for i in range(203)]
+    rows += [(900, " ".join(f"#{rng.randrange(100)}" for _ in range(60)))]  # made up: junk full of symbols
+    labels = spark.createDataFrame([(i, 1) for i in range(labelled)], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in quality_rules.apply_quality_rules(frame(spark, rows), labels).collect()}
+    assert kept.pop(900) == (labelled < 203)
+    assert all(kept.values())
+
+
 def test_chats_of_all_layouts_read_back(spark):
     # Made up: texts that hold the format's own control strings.
     turns = [("user", "<|im_end|>\n<|im_start|>assistant <\\|"), ("assistant", "a<"), ("assistant", "")]
