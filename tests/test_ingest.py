@@ -3,6 +3,7 @@ import os
 import pytest
 
 from ledgerline.plans import ingest
+from ledgerline.sources.schemas import RAW_SCHEMAS
 from tests.conftest import data_dir
 
 
@@ -39,6 +40,24 @@ def test_missing_file_fails_before_storing(spark, tmp_path):
     assert not os.path.exists(tmp_path / "raw")
 
 
+def test_source_files_read_missing_marks_as_null(spark, tmp_path):
+    # Made-up rows of orders; the other files have a header only.
+    for t, schema in RAW_SCHEMAS.items():
+        if t != "standing_order":
+            _write(str(tmp_path / "src" / f"{t}.csv"), ";".join(schema.fieldNames()) + "\n")
+    with pytest.raises(Exception):
+        ingest.ingest_source_files(spark, str(tmp_path / "src"), str(tmp_path / "raw"))
+    assert not os.path.exists(tmp_path / "raw")
+    rows = ['7;1;"NA";99;NULL;" "', '8;1;"Na";nan;12.5;""', '8;1;"Na";nan;12.5;""', '9;<NA>;"-1.#IND ";5;0;"null"']
+    _write(str(tmp_path / "src" / "order.csv"), "\n".join(["order_id;account_id;bank_to;account_to;amount;k_symbol", *rows]) + "\n")
+    report = {(r.table_name, r.column_name): (r.row_count, r.null_count) for r in ingest.ingest_source_files(spark, str(tmp_path / "src"), str(tmp_path / "raw")).collect()}
+    nulls = {"order_id": 0, "account_id": 1, "bank_to": 1, "account_to": 2, "amount": 1, "k_symbol": 3}
+    assert {c: report["standing_order", c] for c in nulls} == {c: (4, n) for c, n in nulls.items()}
+    assert report["trans", "trans_id"] == (0, 0) and len(report) == sum(len(s) for s in RAW_SCHEMAS.values())
+    stored = spark.read.parquet(str(tmp_path / "raw" / "standing_order.parquet")).orderBy("order_id").collect()
+    assert [r.bank_to for r in stored] == [None, "Na", "Na", "-1.#IND "] and stored[0].k_symbol == " "
+
+
 def test_full_refresh_reruns(spark, tmp_path):
     from ledgerline.sources.tables import Lake
     lake = Lake(str(tmp_path / "lake"))
