@@ -90,7 +90,10 @@ def _centroids(x: np.ndarray, k: int) -> np.ndarray:
 
 
 def fit(counts: np.ndarray, labels: list[str], clusters: int = 4) -> Model:
+    """A model of the labelled texts; without any it knows no language and rejects only texts without letters."""
     languages = sorted(set(labels))
+    if not languages:
+        return Model([], np.zeros(0), np.zeros((0, DIMENSIONS)), np.zeros(0, int), np.zeros(32))
     which = np.searchsorted(languages, labels)
     weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
     model = Model(languages, weights, np.zeros((0, DIMENSIONS), np.float32), np.zeros(0, int), np.zeros(32))
@@ -132,8 +135,8 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 if model.languages:
                     which, share, far = model.predict(trigram_counts(part.column("text")))
                 else:
-                    which, share, far, known = np.zeros(len(known), int), np.zeros(len(known)), ~known, known & False
-                language = [model.languages[k] if ok else UNKNOWN for k, ok in zip(which, known)]
+                    which, share, far = np.zeros(len(known), int), np.zeros(len(known)), ~known
+                language = [model.languages[k] if ok and model.languages else UNKNOWN for k, ok in zip(which, known)]
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in names), pa.array(language, pa.string()), pa.array(np.where(known, share, 0.0)), pa.array(~known | far)],
                     [*names, "lang_pred", "score", "rejected"],

@@ -10,7 +10,8 @@ The cube method makes that choice: starting from the vector of probabilities, it
 along directions that keep both the expected number of documents and the expected
 number of words of the source, until a coordinate reaches 0 or 1, and goes on with the
 others. In the end two or three documents of a source are undecided, too few to keep both
-totals; only these few are set outright, to what comes nearest.
+totals. With a dozen more of all lengths, held back for this, they are set outright, to what
+comes nearest.
 
 Spark runs the flight in blocks of about ``block_rows`` documents of one source, split
 by a hash of the id, then once more over what the blocks left undecided, in blocks
@@ -23,7 +24,6 @@ Null and empty texts have size 0 and are drawn like others. Repeated rows count
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,8 @@ from ledgerline.llm.arrays import blocks, mix, words
 from ledgerline.sources.tables import checkpoint_dir, read_table
 
 WEIGHTS = (1, 2, 3)
+#: Documents of a source that are left to the landing.
+HELD = 12
 
 
 def share_targets(sizes: dict[str | None, int], most: float = 3.0) -> dict[str | None, float]:
@@ -56,12 +58,11 @@ def share_targets(sizes: dict[str | None, int], most: float = 3.0) -> dict[str |
 def land(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Decide the few open documents so that words, then documents, come nearest to what was expected."""
     rows = np.flatnonzero((chance > 0) & (chance < 1))
-    best = min(
-        product((0.0, 1.0), repeat=len(rows)),
-        key=lambda x: (abs(float(size[rows] @ (x - chance[rows]))), abs(sum(x) - chance[rows].sum()), x),
-    )
+    chosen = np.arange(1 << len(rows))[:, None] >> np.arange(len(rows)) & 1
+    words_off = np.abs(chosen @ size[rows] - size[rows] @ chance[rows])
+    documents_off = np.abs(chosen.sum(axis=1) - chance[rows].sum())
     out = chance.copy()
-    out[rows] = best
+    out[rows] = chosen[np.lexsort((documents_off, words_off))[0]]
     return out
 
 
@@ -101,9 +102,17 @@ def _fly(last: bool):
         table = table.sort_by([("size", "descending"), ("draw", "ascending"), ("doc_id", "ascending")])
         chance = table["chance"].to_numpy().copy()
         seed = table["draw"].to_numpy().view(np.uint64)
-        chance = cube_flight(chance, table["size"].to_numpy(), _uniform(seed))
+        size, held = table["size"].to_numpy(), np.zeros(0, int)
+        if last:
+            # Documents of all lengths stay for the landing, which can then make up for any long one left open.
+            still = np.flatnonzero((chance > 0) & (chance < 1))
+            held = still[np.unique(np.linspace(0, len(still) - 1, min(len(still), HELD)).round().astype(int))]
+        waiting = chance[held].copy()
+        chance[held] = 0
+        chance = cube_flight(chance, size, _uniform(seed))
+        chance[held] = waiting
         if last:
-            chance = land(chance, table["size"].to_numpy())
+            chance = land(chance, size)
         return table.set_column(table.schema.get_field_index("chance"), "chance", pa.array(chance))
 
     return run

@@ -26,7 +26,8 @@ Steps, each a Spark job over all documents:
    its pivots, in rows proportional to its size.
 4. Where different components still meet after that, many documents are nearly but not
    quite alike. These lists are cut into blocks, and each pair of blocks is compared in
-   one task that returns links only. So no link between components is missed.
+   one task: first by parities, which are small, in large blocks; then what may link by
+   whole sets, in small ones. Tasks return links only, and no link between components is missed.
 
 Whole sets are moved only for documents whose parities allow a link. N-grams fall into
 buckets, one or two for each; a parity is one bit that tells if a bucket holds an odd number
@@ -58,9 +59,10 @@ NGRAM_BUCKETS = 1 << 17
 #: A level is the binary logarithm of the expected number of holders, plus ``ONE``.
 LEVELS, ONE = 64, 20
 MOST_MATCHES = 4
-#: Pivots per n-gram in the passes before the blocks, and documents in a block.
+#: Pivots per n-gram in the passes before the blocks, and documents in a block of parities and of whole sets.
 PIVOTS = (1, 64)
-BLOCK = 256
+PARITY_BLOCK = 4096
+SET_BLOCK = 256
 #: Up to so many document ids (some 30 MB as a hash table) are broadcast; more are joined by a shuffle.
 SMALL = 1_000_000
 
@@ -242,10 +244,10 @@ def _each_cell(batches: Iterator[pa.RecordBatch], columns: list[str], array: str
 
 def _narrow_cells(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell, rows in _each_cell(batches, ["node", "component", "n_shingles"], "parities"):
-            kept = [(cell, *rows[i][:2]) for i in np.flatnonzero(_may_link(rows, percent))]
+        for _, rows in _each_cell(batches, ["token", "node", "component", "n_shingles"], "parities"):
+            kept = [rows[i][:3] for i in np.flatnonzero(_may_link([r[1:] for r in rows], percent))]
             if kept:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*kept)], ["cell", "node", "component"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*kept)], ["token", "node", "component"])
 
     return run
 
@@ -259,6 +261,14 @@ def _compare_cells(percent: int):
     return run
 
 
+def _cells(lists: DataFrame, block: int) -> DataFrame:
+    """Cut each list (``token``, ``node``, ``component``) into blocks and send every row to a cell for each pair with its block."""
+    parts = lists.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.ceil(F.count("*") / block).alias("parts"))
+    own, other = F.pmod(F.xxhash64("node"), F.col("parts")), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    placed = lists.join(parts.where("lo < hi").select("token", "parts"), "token").select("token", "node", "component", own.alias("own"), other.alias("other"))
+    return placed.select(F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "token", "node", "component")
+
+
 def _differing_parities(a: str, b: str) -> Column:
     """Number of bits in which two parity columns differ, the longer one folded to the shorter."""
     width = F.least(F.size(a), F.size(b))
@@ -363,29 +373,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             links = found if links is None else links.union(found)
             components = connected_components(links)
             rest = rest.drop("component").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        mixed = rest.groupBy("token").agg(
-            F.min("component").alias("lo"), F.max("component").alias("hi"), F.ceil(F.count("*") / BLOCK).alias("parts")
-        ).where("lo < hi").select("token", "parts")
+        mixed = rest.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("token")
         open_lists = rest.join(mixed, "token").checkpoint()
         if open_lists.isEmpty():
             break
         if pivots_per_list == PIVOTS[-1]:
-            own, other = F.pmod(F.xxhash64("node"), F.col("parts")), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-            cells = open_lists.select("token", "node", "component", own.alias("own"), other.alias("other")).select(
-                F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "node", "component"
-            )
             parities = facts(open_lists.select("node").distinct().checkpoint()).select("node", "n_shingles", "parities")
-            near = cells.join(parities, "node").repartition("cell").sortWithinPartitions("cell").mapInArrow(
-                _narrow_cells(percent), "cell long, node long, component long"
-            ).checkpoint()
+            near = _cells(open_lists, PARITY_BLOCK).join(parities, "node").repartition("cell").sortWithinPartitions("cell").mapInArrow(
+                _narrow_cells(percent), "token long, node long, component long"
+            ).distinct().checkpoint()
             compared = sets(near.select("node").distinct().checkpoint())
-            found = near.join(compared, "node").select("cell", "node", "component", "tokens").repartition("cell").sortWithinPartitions(
+            found = _cells(near, SET_BLOCK).join(compared, "node").select("cell", "node", "component", "tokens").repartition("cell").sortWithinPartitions(
                 "cell"
             ).mapInArrow(_compare_cells(percent), "a long, b long").distinct().checkpoint()
             if not found.isEmpty():
                 components = connected_components(found if links is None else links.union(found))
-        else:
-            open_lists = open_lists.drop("parts")
 
     of_class = classes if components is None else classes.join(components, "node", "left").withColumn(
         "node", F.coalesce("component", "node")

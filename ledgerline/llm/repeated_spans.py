@@ -321,7 +321,11 @@ def remove_repeated_spans(docs: DataFrame, length: int = 400, most: int = MOST_S
 
 
 def run_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: bytes, bytes removed, removed runs and a digest of what stays."""
+    """Per document: bytes, bytes removed, removed runs, a digest of what stays, and that text.
+
+    A cut may fall inside a character; its rest shows as a replacement character in ``text``, not in the digest.
+    """
     return remove_repeated_spans(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )

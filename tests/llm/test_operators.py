@@ -56,7 +56,8 @@ def components(rows, size, percent):
 @pytest.mark.parametrize("pivots, block", [((1, 64), 256), ((1,), 2)])
 def test_near_duplicates_match_all_pairs(spark, monkeypatch, pivots, block):
     monkeypatch.setattr(ngram_join, "PIVOTS", pivots)
-    monkeypatch.setattr(ngram_join, "BLOCK", block)
+    monkeypatch.setattr(ngram_join, "PARITY_BLOCK", 4 * block)
+    monkeypatch.setattr(ngram_join, "SET_BLOCK", block)
     rows = near_copies(1) + ODD
     got = {tuple(r) for r in ngram_join.near_duplicates(frame(spark, rows), size=3, percent=80).collect()}
     assert got == components(rows, 3, 80)
@@ -126,6 +127,38 @@ def test_mixing_comes_near_its_targets(spark):
     assert mixing.mix_sources(df.limit(0)).count() == 0
 
 
+def test_few_documents_of_very_different_length_come_near_their_target(spark):
+    rng = random.Random(9)
+    rows = [(i, "w " * int(10 ** rng.uniform(0, 4)), "en", "abc"[i % 3], "x") for i in range(150)]
+    taken = collections.Counter()
+    for r in mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, node string")).collect():
+        taken[r.target] += r.size * r.copies
+    assert len(taken) == 3 and all(abs(words - target) < 0.01 * target for target, words in taken.items())
+
+
+def test_repeated_passages_go_and_clean_texts_stay(spark):
+    # Made-up passages of 400 bytes and more, planted in texts of their own words.
+    rng = random.Random(11)
+    passages = [" ".join(f"p{rng.randrange(10**6)}" for _ in range(n)) for n in (55, 80, 300)]
+    rows = [(i, f"start{i} " * 3 + passages[i % 3] + f" end{i}" * 3) for i in range(30)] + [(i, " ".join(f"c{rng.randrange(10**9)}" for _ in range(300))) for i in range(100, 120)]
+    assert min(map(len, passages)) >= 400
+    for r in repeated_spans.remove_repeated_spans(frame(spark, rows)).collect():
+        text = dict(rows)[r.doc_id]
+        if r.doc_id >= 100:
+            assert r.n_removed == 0 and bytes(r.kept) == text.encode()
+        else:
+            # Neighbouring characters that documents happen to share may go too.
+            assert passages[r.doc_id % 3] not in bytes(r.kept).decode() and 0 <= r.n_removed - len(passages[r.doc_id % 3]) <= 8
+            assert bytes(r.kept).decode().startswith(f"start{r.doc_id}") and bytes(r.kept).decode().endswith(f"end{r.doc_id}")
+
+
+def test_languages_without_labels(spark):
+    df = frame(spark, ODD)
+    got = language_id.identify(df, language_id.train(df.where("lang IS NULL"))).collect()
+    assert {r.lang_pred for r in got} == {"und"}
+    assert {r.doc_id for r in got if r.rejected} == {900, 901, 902}
+
+
 def test_targets_stop_at_a_multiple_of_the_source():
     assert mixing.share_targets({"a": 100, "b": 10, None: 100}) == {"a": 45.0, "b": 30.0, None: 135.0}
     assert mixing.share_targets({}) == {}
