@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.language_id import identify, train
@@ -19,23 +19,34 @@ REPEATED_BYTES = 200
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or unlike every language that the labelled ones are written in."""
-    model = train(docs)
-    return identify(docs, model).where("NOT rejected").select(docs.columns)
+    """Drop documents without letters or unlike every language that the labelled ones are written in.
+
+    Null texts have no letters. Repeated rows are judged alike; further columns stay as they are, whatever their names.
+    Without labelled documents only those without letters go.
+    """
+    judged = identify(docs.select("text", F.struct(*(c for c in docs.columns if c != "text")).alias("row")), train(docs))
+    return judged.where("NOT rejected").select("text", "row.*").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near-duplicates, keep the document with the smallest id; repeated rows go too.
 
-    Documents without a word are like no other and stay.
+    Documents without a word are like no other and stay. Documents without an id are compared like others, and stay
+    only if no copy has one. Further columns stay as they are.
     """
-    groups = near_duplicates(docs).select("doc_id", "component_id").where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(groups, "doc_id", "left_semi").select(docs.columns)
-    return kept.union(docs.where("doc_id IS NULL")).distinct()
+    # Ids made from the text lie above all others.
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    named = docs.select(F.coalesce("doc_id", made).alias("doc_id"), "text", F.struct(*docs.columns).alias("row"))
+    groups = near_duplicates(named).where("doc_id = component_id").select("doc_id").distinct()
+    kept = named.select("doc_id", F.xxhash64("text").alias("text_hash"), "row").join(groups, "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id", "text_hash"]).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that several documents share; documents of which nothing is left go."""
+    """Cut passages that several documents share; documents of which nothing is left go.
+
+    Texts without a shared passage stay, null and empty ones included. Repeated rows share all they have.
+    """
     rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
     cut = remove_repeated_spans(docs.select("doc_id", "text", F.struct(*rest).alias("row")), length=REPEATED_BYTES)
     # A cut may fall inside a character; what is left of it shows as a replacement character and goes.
@@ -46,15 +57,24 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources come near their target weights."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "row_key", "copies").distinct()
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    taken = keyed.join(copies.drop("doc_id"), "row_key")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    """Repeat or leave out documents so that sources come near their target weights.
+
+    A null source is one of its own, and null texts weigh nothing. Rows that are equal in id and text share the copies
+    that all of them get. Further columns stay as they are.
+    """
+    copies = mix_sources(docs).groupBy("row_key").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")).where("copies > 0")
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.struct(*docs.columns).alias("row")).join(copies, "row_key")
+    place = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    own = F.floor(F.col("copies") / F.col("rows")) + (F.col("place") <= F.col("copies") % F.col("rows")).cast("int")
+    taken = keyed.withColumn("place", place).withColumn("own", own).where("own > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "own"))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of all documents, in sequences without padding."""
+    """Token ids of all documents, in sequences without padding.
+
+    Null texts are empty: a document end alone. Repeated rows are packed each. Further columns are left out.
+    """
     return pack_documents(docs, default_tokenizer())
 
 
