@@ -17,7 +17,7 @@ again, therefore ends the same.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,11 +39,12 @@ CONTROL_COLUMNS = {
 DISTINCT_KEYS = {"fact_transactions": "trans_id", "dim_dates": "date"}
 
 
-def _built_schema(spark: SparkSession, name: str) -> T.StructType:
+@cache
+def _built_schemas(spark: SparkSession) -> dict[str, T.StructType]:
     raw = {t: spark.createDataFrame([], schema) for t, schema in RAW_SCHEMAS.items()}
-    if name == "loan_risk_features":
-        return loan_risk_features(*(raw[t] for t in ("loan", "trans", "disp", "card", "client"))).schema
-    return star.build_star({t: CLEANERS[t](rows) for t, rows in raw.items()})[name].schema
+    built = star.build_star({t: CLEANERS[t](rows) for t, rows in raw.items()})
+    built["loan_risk_features"] = loan_risk_features(*(raw[t] for t in ("loan", "trans", "disp", "card", "client")))
+    return {name: rows.schema for name, rows in built.items()}
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ class RefreshedMart:
 
     def _read(self, layer: str, name: str) -> DataFrame:
         """A stored table with its partition columns; without rows until a delivery brings some."""
-        columns = RAW_SCHEMAS[name] if layer == "received" else _built_schema(self.spark, name)
+        columns = RAW_SCHEMAS[name] if layer == "received" else _built_schemas(self.spark)[name]
         kept_by = ["delivery"] if name != "trans" else ["bucket", "delivery"]
         if name in ("dim_customers", "loan_risk_features"):
             kept_by = ["bucket"]
@@ -141,8 +142,10 @@ class RefreshedMart:
         return self.report(number)
 
     def report(self, number: int) -> DataFrame:
-        counts = []
+        reports = []
         for name, column in CONTROL_COLUMNS.items():
             total = F.coalesce(F.sum(F.col(column).cast("decimal(38,2)")), F.lit(0)) if column else F.lit(None)
-            counts.append((number, name, *self.table(name).agg(F.count(F.lit(1)), total.cast("decimal(38,2)")).first()))
-        return self.spark.createDataFrame(counts, "delivery int, table_name string, row_count long, control_total decimal(38,2)")
+            reports.append(self.table(name).agg(F.lit(number).alias("delivery"), F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"), total.cast("decimal(38,2)").alias("control_total")))
+        report = reduce(DataFrame.union, reports)
+        # The tables may change before the report is read, so it is taken now.
+        return self.spark.createDataFrame(report.collect(), report.schema)

@@ -12,6 +12,7 @@ on them are optimistic; the point-in-time feature table avoids that.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -32,7 +33,7 @@ from ledgerline.plans.features import (
     loan_risk_features_point_in_time,
     loan_risk_rows,
 )
-from ledgerline.sources.tables import checkpoint_dir, read_table
+from ledgerline.sources.tables import checkpoint_dir, read_table, table_path
 
 SEED = 42
 TEST_FRACTION = Fraction(1, 5)
@@ -164,6 +165,7 @@ def fit_risk_model(train: DataFrame) -> FittedRisk:
     train = train.cache()
     prep = learn_preparation(train)
     model = forest_pipeline(prep).fit(prepare(train, prep))
+    train.unpersist()
     return FittedRisk(prep, model)
 
 
@@ -171,7 +173,25 @@ def split_rows(rows: DataFrame, seed: int = SEED) -> DataFrame:
     return stratified_split(rows, "target", list(ROW_KEY), TEST_FRACTION, seed)
 
 
-_FITTED: dict[tuple, tuple[DataFrame, FittedRisk]] = {}
+FEATURE_SOURCES = ("loan", "trans", "disp", "card", "client")
+_FITTED: dict[tuple, tuple[int, DataFrame, FittedRisk]] = {}
+
+
+def _files_state(spark: SparkSession, data_dir: str) -> int:
+    """A hash of names, sizes and change times of the files behind the feature rows; no file is opened."""
+    files = spark.read.format("binaryFile").load([table_path(data_dir, n) for n in FEATURE_SOURCES])
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+def _fit_once(spark: SparkSession, data_dir: str, which: str, rows_of: Callable[[SparkSession, str], DataFrame]) -> tuple[DataFrame, FittedRisk]:
+    """The split rows and the forest fitted on them, kept for the session until the tables change."""
+    key, state = (id(spark), data_dir, which), _files_state(spark, data_dir)
+    if key in _FITTED and _FITTED[key][0] != state:
+        _FITTED.pop(key)[1].unpersist()
+    if key not in _FITTED:
+        rows = split_rows(rows_of(spark, data_dir)).cache()
+        _FITTED[key] = (state, rows, fit_risk_model(rows if which == "all" else rows.where(~F.col("is_test"))))
+    return _FITTED[key][1:]
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,23 +202,18 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     transactions again and cuts the lineage for executors lost later.
     """
     checkpoint_dir(spark)
-    tables = [read_table(spark, data_dir, n) for n in ("loan", "trans", "disp", "card", "client")]
+    tables = [read_table(spark, data_dir, n) for n in FEATURE_SOURCES]
     return loan_risk_rows(*tables).checkpoint(eager=True)
 
 
 def _fitted(spark: SparkSession, data_dir: str, which: str) -> tuple[DataFrame, FittedRisk]:
-    """The split rows and the forest fitted on them, once per session, folder and training set."""
-    key = (id(spark), data_dir, which)
-    if key not in _FITTED:
-        rows = split_rows(_rows(spark, data_dir)).cache()
-        train = rows.where(~F.col("is_test")) if which == "train" else rows
-        _FITTED[key] = (rows, fit_risk_model(train))
-    return _FITTED[key]
+    """The split rows and the forest fitted on the training rows (``train``) or on all of them (``all``)."""
+    return _fit_once(spark, data_dir, which, _rows)
 
 
 def _point_in_time_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_dir(spark)
-    tables = [read_table(spark, data_dir, n) for n in ("loan", "trans", "disp", "card", "client")]
+    tables = [read_table(spark, data_dir, n) for n in FEATURE_SOURCES]
     return loan_risk_features_point_in_time(*tables).checkpoint(eager=True)
 
 
@@ -210,11 +225,7 @@ def run_loan_risk_model_evaluation_point_in_time(spark: SparkSession, data_dir:
     information from after the decision.  Split, fill values, encoding and
     forest settings are those of the whole-history model.
     """
-    key = (id(spark), data_dir, "point_in_time")
-    if key not in _FITTED:
-        rows = split_rows(_point_in_time_rows(spark, data_dir)).cache()
-        _FITTED[key] = (rows, fit_risk_model(rows.where(~F.col("is_test"))))
-    rows, fitted = _FITTED[key]
+    rows, fitted = _fit_once(spark, data_dir, "point_in_time", _point_in_time_rows)
     scored = fitted.score(rows.where(F.col("is_test"))).cache()
     return classification_metrics(scored, "target", "prediction", "probability")
 
@@ -272,8 +283,15 @@ def run_overdraft_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFra
 
 def run_feature_univariate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC area of each numeric feature taken alone as a risk score."""
-    labelled = to_long(_rows(spark, data_dir), list(NUMERIC_FEATURES), keep=["target"])
-    return roc_auc(labelled, "value", "target", ["feature"]).select("feature", "rows_used", "auc")
+    return univariate_auc(_rows(spark, data_dir))
+
+
+def univariate_auc(rows: DataFrame) -> DataFrame:
+    """``feature``, ``rows_used`` and ``auc`` of each numeric feature; one that is null in all rows has 0 rows and no area."""
+    labelled = to_long(rows, list(NUMERIC_FEATURES), keep=["target"])
+    areas = roc_auc(labelled, "value", "target", ["feature"])
+    features = rows.sparkSession.createDataFrame([(f,) for f in NUMERIC_FEATURES], "feature string")
+    return features.join(areas, "feature", "left").select("feature", F.coalesce("rows_used", F.lit(0)).alias("rows_used"), "auc")
 
 
 def run_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,10 +354,10 @@ FROM r GROUP BY target
 """
 
 FEATURE_UNIVARIATE_AUC_SQL = "WITH r AS (" + _sql_rows() + "), s AS (" + " UNION ALL ".join(
-    f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS v, target FROM r WHERE {f} IS NOT NULL"
+    f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS v, target FROM r WHERE {f} IS NOT NULL UNION ALL SELECT '{f}', NULL, NULL"
     for f in NUMERIC_FEATURES
 ) + """)
-SELECT s.feature, count(*) AS rows_used,
+SELECT s.feature, count(v) AS rows_used,
   CASE WHEN count(*) FILTER (WHERE target = 1) > 0 AND count(*) FILTER (WHERE target = 0) > 0 THEN
     (SELECT sum(CASE WHEN x.v > y.v THEN 1.0 WHEN x.v = y.v THEN 0.5 ELSE 0 END) FROM s x, s y
      WHERE x.feature = s.feature AND y.feature = s.feature AND x.target = 1 AND y.target = 0)

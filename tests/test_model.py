@@ -125,3 +125,25 @@ def test_forest_finds_a_planted_signal(spark):
     assert auc >= 0.9
     top = max(fitted.importances(), key=lambda kv: kv[1])
     assert top[0] == "avg_balance"
+
+
+def test_a_feature_without_values_keeps_its_row(spark):
+    columns = ", ".join(f"{f} double" for f in model.NUMERIC_FEATURES)
+    rows = [(t, *([None, float(v)] + [1.0] * (len(model.NUMERIC_FEATURES) - 2))) for t, v in [(1, 3), (0, 2), (0, 3), (1, 5)]]
+    got = {r.feature: (r.rows_used, r.auc) for r in model.univariate_auc(spark.createDataFrame(rows, f"target int, {columns}")).collect()}
+    empty, second, *others = model.NUMERIC_FEATURES
+    assert got == {empty: (0, None), second: (4, 0.875)} | {f: (4, 0.5) for f in others}
+
+
+def test_changed_tables_are_fitted_again(spark, tmp_path, monkeypatch):
+    fits = []
+    monkeypatch.setattr(model, "split_rows", lambda rows: rows)
+    monkeypatch.setattr(model, "fit_risk_model", lambda rows: fits.append(rows.count()) or len(fits))
+    for name in model.FEATURE_SOURCES:
+        spark.range(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows_of = lambda session, folder: session.read.parquet(f"{folder}/loan.parquet")
+    fit = lambda: model._fit_once(spark, str(tmp_path), "all", rows_of)
+    assert fit()[1] == fit()[1] == 1
+    spark.range(5).write.mode("overwrite").parquet(str(tmp_path / "loan.parquet"))
+    rows, fitted = fit()
+    assert fitted == 2 and rows.count() == 5 and fits == [3, 5]
