@@ -2,7 +2,8 @@
 
 One array of prefix hashes per text answers whether any two spans are equal in constant
 time (``PrefixHashes.equal``), and by binary search how far two texts agree from given
-places on (``common_extension``).
+places on (``common_extension``). Hashes are taken modulo two primes: modulo a power of two,
+texts exist that differ everywhere and still collide, whatever the base.
 
 A fingerprint reads the hashes of all spans of ``SPAN`` bytes off that array and keeps the
 ``KEPT`` smallest ones. Two fingerprints estimate the share of spans that their texts have
@@ -19,12 +20,45 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerline.llm.arrays import blocks, prefix_hashes, span_hashes, text_bytes
+from ledgerline.llm.arrays import blocks, mix, text_bytes
 
 SPAN = 24
 KEPT = 64
 
 
+#: Primes below 2^31, so that products of two remainders fit 64 bits, and a base for each.
+PRIMES = ((2_147_483_647, 1_000_003_219), (2_147_483_629, 1_234_567_891))
+_powers: dict[tuple[int, int], np.ndarray] = {}
+
+
+def _power(base: int, prime: int, n: int) -> np.ndarray:
+    """``base ** i`` modulo ``prime`` for i below n, kept for the next text."""
+    known = _powers.get((base, prime), np.ones(1, np.uint64))
+    while len(known) < n:
+        known = np.append(known, known * np.uint64(pow(base, len(known), prime)) % np.uint64(prime))
+    _powers[base, prime] = known
+    return known[:n]
+
+
+def prefix_hashes(raw: np.ndarray) -> np.ndarray:
+    """Two rows of hashes, one for each prime, of all prefixes of some bytes."""
+    codes, out = raw.astype(np.uint64) + np.uint64(1), np.zeros((2, len(raw) + 1), np.uint64)
+    for k, (prime, base) in enumerate(PRIMES):
+        # Remainders below 2^31 can be summed over 2^33 bytes before they overflow.
+        out[k, 1:] = np.cumsum(codes * _power(base, prime, len(raw)) % np.uint64(prime)) % np.uint64(prime)
+    return out
+
+
+def span_hashes(prefixes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """62-bit hashes of spans: equal bytes have equal hashes, wherever they lie."""
+    both = np.zeros(len(start), np.uint64)
+    for row, (prime, base) in zip(prefixes, PRIMES):
+        p = np.uint64(prime)
+        shift = _power(pow(base, -1, prime), prime, prefixes.shape[1])[start]
+        both = both << np.uint64(31) | (row[end] + p - row[start]) % p * shift % p
+    return both
+
+
 class PrefixHashes:
     """Span queries on one text, by places in its UTF-8 bytes."""
 
@@ -53,10 +87,10 @@ def fingerprints(column: pa.Array) -> list[str]:
     prefixes = prefix_hashes(raw)
     out = []
     starts = np.arange(max(0, len(raw) - SPAN + 1))
-    hashes = span_hashes(prefixes, starts, starts + SPAN) >> np.uint64(32)
+    hashes = mix(span_hashes(prefixes, starts, starts + SPAN)) >> np.uint64(32)
     for a, b in zip(offsets[:-1], offsets[1:]):
         if b - a < SPAN:
-            own = span_hashes(prefixes, np.array([a]), np.array([b]))[: b - a] >> np.uint64(32)
+            own = mix(span_hashes(prefixes, np.array([a]), np.array([b])))[: b - a] >> np.uint64(32)
         else:
             own = hashes[a : b - SPAN + 1]
             if len(own) > 8 * KEPT:  # enough of the smallest, unless most are repeats
@@ -67,6 +101,18 @@ def fingerprints(column: pa.Array) -> list[str]:
     return out
 
 
+def common_starts(ones: pa.Array, twos: pa.Array) -> np.ndarray:
+    """How many bytes the texts of each pair share from their start on: one binary search for all pairs at once."""
+    (raw, at), (other, other_at) = text_bytes(ones), text_bytes(twos)
+    prefixes, other_prefixes = prefix_hashes(raw), prefix_hashes(other)
+    low, high = np.zeros(len(ones), np.int64), np.minimum(np.diff(at), np.diff(other_at))
+    while (low < high).any():
+        middle = (low + high + 1) // 2
+        same = span_hashes(prefixes, at[:-1], at[:-1] + middle) == span_hashes(other_prefixes, other_at[:-1], other_at[:-1] + middle)
+        low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
+    return low
+
+
 def likeness(one: str, two: str) -> float:
     """Estimated share of common spans, 0 to 1."""
     if one == two:

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -257,6 +258,24 @@ def test_prefix_hashes_find_common_extensions():
     assert one.common_extension(0, two, 2) == 5 and one.equal(1, two, 3, 4) and not one.equal(1, two, 3, 5)
 
 
+def test_common_extensions_match_a_plain_comparison():
+    rng = random.Random(13)
+    for _ in range(200):
+        one, two = ("".join(rng.choice("aé") for _ in range(rng.randrange(30))) for _ in range(2))
+        a, b = rng.randrange(len(one.encode()) + 1), rng.randrange(len(two.encode()) + 1)
+        rest = os.path.commonprefix([one.encode()[a:], two.encode()[b:]])
+        assert fingerprints.PrefixHashes(one).common_extension(a, fingerprints.PrefixHashes(two), b) == len(rest)
+
+
+def test_texts_that_collide_modulo_powers_of_two_are_told_apart():
+    # Thue-Morse strings: each is the other with its letters exchanged.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    two = one.translate(str.maketrans("ab", "ba"))
+    pairs = pa.array([one, one, one, None]), pa.array([two, one + "x", one[:77] + "!", "x"])
+    assert fingerprints.common_starts(*pairs).tolist() == [0, 4096, 77, 0]
+    assert not fingerprints.PrefixHashes(one).equal(0, fingerprints.PrefixHashes(two), 0, 2048)
+
+
 def test_fingerprints_tell_copies_from_others(spark):
     got = {r.doc_id: r.mark for r in fingerprints.add_fingerprints(frame(spark, near_copies(9) + ODD), "text", "mark").collect()}
     assert got[900] == got[901] == "" and fingerprints.likeness(got[900], got[903]) == 0
