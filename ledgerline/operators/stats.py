@@ -1,4 +1,4 @@
-"""Exact medians and modes, computed per feature in long (feature, value) form."""
+"""Exact medians, percent ranks and modes, computed per feature in long (feature, value) form."""
 
 from __future__ import annotations
 
@@ -36,6 +36,16 @@ def exact_medians(long: DataFrame) -> DataFrame:
     return middle.groupBy("feature").agg((F.sum(F.col("value") * F.col("_halves")) / 2).alias("median"))
 
 
+def percent_ranks(long: DataFrame) -> DataFrame:
+    """Per feature and distinct ``value``: the share of rows below it plus half the share of rows equal to it."""
+    counted = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_rows"))
+    before = ordered_prefix_sum(counted, ["feature"], ["value"], "_rows", "_before")
+    totals = counted.groupBy("feature").agg(F.sum("_rows").alias("_n"))
+    return before.join(F.broadcast(totals), "feature").select(
+        "feature", "value", ((F.col("_before") + F.col("_rows") / 2) / F.col("_n")).alias("percent_rank")
+    )
+
+
 def modes(long: DataFrame) -> DataFrame:
     """Per feature, the most frequent ``value``; the smallest value wins ties.
 

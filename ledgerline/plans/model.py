@@ -13,9 +13,12 @@ on them are optimistic; the point-in-time feature table avoids that.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
@@ -24,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.metrics import classification_metrics, roc_auc
+from ledgerline.operators.ordered import ordered_prefix_sum
 from ledgerline.operators.split import stratified_split
 from ledgerline.operators.stats import exact_medians, modes, to_long
 from ledgerline.plans.features import (
@@ -33,7 +37,7 @@ from ledgerline.plans.features import (
     loan_risk_features_point_in_time,
     loan_risk_rows,
 )
-from ledgerline.sources.tables import checkpoint_dir, read_table, table_path
+from ledgerline.sources.tables import checkpoint_dir, lake_for, read_table, table_path, write_table
 
 SEED = 42
 TEST_FRACTION = Fraction(1, 5)
@@ -41,6 +45,7 @@ FOREST = {"numTrees": 200, "maxDepth": 8, "seed": SEED, "impurity": "gini",
           "featureSubsetStrategy": "sqrt", "bootstrap": True, "subsamplingRate": 1.0}
 RUNNING_FINE_STATUS = "C"
 TOP_FEATURES = 15
+FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -273,6 +278,52 @@ def run_score_running_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def assign_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """Add ``fold`` (from 1) to feature rows: all rows of a loan share it, and each class is spread evenly."""
+    loans = rows.groupBy("loan_id").agg(F.max("target").alias("_class")).withColumn("_h", F.xxhash64(F.lit(seed), "loan_id"))
+    ranked = ordered_prefix_sum(loans, ["_class"], ["_h", "loan_id"], None, "_rank")
+    return rows.join(ranked.select("loan_id", (F.col("_rank") % folds + 1).cast("int").alias("fold")), "loan_id")
+
+
+def cross_validate(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Score every loan by a forest fitted on the other folds, fill values and categories included.
+
+    Returns ``loan_id``, ``target``, ``fold``, ``holders`` (the loan's feature rows) and their mean ``probability``.
+    Training rows of one class give that class; without training rows the probability is null. Folds are fitted side
+    by side, since a small fit leaves most of a cluster idle.
+    """
+    rows = assign_folds(rows, folds).checkpoint()
+    counted = rows.groupBy("fold", "target").count().collect()  # at most two rows a fold
+
+    def score_fold(fold: int) -> DataFrame:
+        held_out = rows.where(F.col("fold") == fold)
+        classes = {r.target for r in counted if r.fold != fold}
+        if len(classes) < 2:
+            return held_out.withColumn("probability", F.lit(min(classes, default=None)).cast("double"))
+        return fit_risk_model(rows.where(F.col("fold") != fold)).score(held_out).drop("prediction")
+
+    with ThreadPoolExecutor(folds) as pool:
+        scored = reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(rows.sparkSession)(score_fold), range(1, folds + 1)))
+    return scored.groupBy("loan_id", "fold").agg(
+        F.max("target").alias("target"), F.count(F.lit(1)).alias("holders"), F.avg("probability").alias("probability")
+    ).select("loan_id", "target", "fold", "holders", "probability")
+
+
+def fold_report(scored: DataFrame) -> DataFrame:
+    """The ROC area of each fold next to their mean and standard deviation."""
+    every = Window.partitionBy()
+    return roc_auc(scored, "probability", "target", ["fold"]).select(
+        "fold", F.col("rows_used").alias("loans"), "auc", F.avg("auc").over(every).alias("mean_auc"), F.stddev("auc").over(every).alias("auc_spread")
+    )
+
+
+def run_loan_risk_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate the forest on the whole portfolio; the folds' ROC areas go to the mart as ``loan_risk_folds``."""
+    scored = cross_validate(_rows(spark, data_dir)).checkpoint()
+    write_table(fold_report(scored), lake_for(spark, data_dir).mart, "loan_risk_folds")
+    return scored
+
+
 def run_overdraft_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of the fixed rule "any overdraft predicts a risky loan"."""
     rows = _rows(spark, data_dir).withColumn(

@@ -147,3 +147,39 @@ def test_changed_tables_are_fitted_again(spark, tmp_path, monkeypatch):
     spark.range(5).write.mode("overwrite").parquet(str(tmp_path / "loan.parquet"))
     rows, fitted = fit()
     assert fitted == 2 and rows.count() == 5 and fits == [3, 5]
+
+
+def feature_rows(spark, loans):
+    """Made-up feature rows: two holders for loans divisible by three, and an overdraft where the loan is risky."""
+    rows = [(i, h, 1000 + i, 12, 9.0, 5.0, 7, 0.5, 1.0, 3 * risky, 0, "Female", 30, 1, risky)
+            for i, risky in loans for h in range(2 if i % 3 == 0 else 1)]
+    return spark.createDataFrame(rows, "loan_id long, disp_id int, loan_amount long, duration long, monthly_payment double, avg_balance double, "
+                                 "transaction_count long, withdrawal_ratio double, transaction_volatility double, negative_balance_count long, "
+                                 "has_card int, gender string, age int, district_id long, target int")
+
+
+def test_cross_validation_scores_each_loan_once(spark):
+    rows = feature_rows(spark, [(i, int(i % 4 == 0)) for i in range(43)])
+    model.checkpoint_dir(spark)
+    got = model.cross_validate(rows).toPandas()
+    assert sorted(got.loan_id) == list(range(43))
+    assert all(got.holders == [2 if i % 3 == 0 else 1 for i in got.loan_id])
+    for _, of_class in got.groupby("target"):
+        sizes = of_class.fold.value_counts().reindex(range(1, 6), fill_value=0)
+        assert sizes.max() - sizes.min() <= 1
+    assert got.probability.between(0, 1).all()
+    assert got[got.target == 1].probability.min() > got[got.target == 0].probability.max()
+    folds = {r.loan_id: r.fold for r in model.assign_folds(rows.repartition(7)).collect()}
+    assert folds == dict(zip(got.loan_id, got.fold))
+    report = model.fold_report(spark.createDataFrame(got)).collect()
+    assert [(r.auc, r.mean_auc, r.auc_spread) for r in report] == [(1.0, 1.0, 0.0)] * 5
+
+
+def test_cross_validation_without_two_classes(spark):
+    model.checkpoint_dir(spark)
+    assert [r.probability for r in model.cross_validate(feature_rows(spark, [(1, 1)])).collect()] == [None]
+    assert {r.probability for r in model.cross_validate(feature_rows(spark, [(i, 1) for i in range(6)])).collect()} == {1.0}
+    # The only risky loan is scored by a fold that saw safe ones alone.
+    got = {r.target: r.probability for r in model.cross_validate(feature_rows(spark, [(i, int(i == 5)) for i in range(6)])).where("target = 1").collect()}
+    assert got == {1: 0.0}
+    assert model.cross_validate(feature_rows(spark, [(1, 1)]).limit(0)).collect() == []
