@@ -1,22 +1,30 @@
-"""A keyed Parquet table updated by merge (upsert), one immutable version per merge.
-
-Spark's built-in Parquet sink only appends, and a table cannot be overwritten
-while it is being read.  Each merge therefore writes a complete new version,
-``<path>/version=<n>``, from the previous one: rows whose key is in the
-update are replaced, new keys are inserted.  A version becomes current only
-when its number is appended to the commit log ``<path>/_commits``, so a
-merge interrupted before its commit leaves the table as it was, and running
-the same versioned merge again rewrites the same version from the same base.
-Earlier versions are kept for readers still using them.
+"""A keyed Parquet table updated by merge (upsert), whose merges cost what they bring.
+
+Spark's Parquet sink only appends, and a table cannot be overwritten while it is being read. Each
+merge therefore writes a new run, ``<path>/run=<version>``, that holds the merged rows only, and a
+reader takes each key from its newest run. So that readers meet few runs, every fourth run is
+written together with the three before it, every sixteenth with the fifteen before it, and so on.
+A row is thus written again a logarithmic number of times, however many merges follow, and the
+files of earlier versions take that much room at most.
+
+A merge counts once its row is in the log, ``<path>/_log.parquet``, which holds the latest
+versions. One that stopped before leaves the table as it was. Merging an earlier version again
+takes the table back to it, so that a replayed batch gives the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.sources.tables import read_optional_table
+from ledgerline.sources.tables import read_optional_table, table_path
+
+# So many runs of equal span are joined into one.
+FOLD = 4
+# Versions that can be read or merged again.
+KEPT_VERSIONS = 64
+LOG_SCHEMA = "version long, first_version long, merges long, attempt long, runs array<struct<version: long, span: long>>, place int"
 
 
 class KeyedTable:
@@ -26,47 +34,60 @@ class KeyedTable:
         self.key = key
         self.schema = schema
 
-    def _commits(self) -> DataFrame | None:
-        return read_optional_table(self.spark, self.path, "_commits")
+    def _commits(self) -> list[Row]:
+        """The versions that can be read, oldest first."""
+        log = read_optional_table(self.spark, self.path, "_log")
+        rows = sorted(log.collect(), key=lambda r: r.attempt) if log is not None else []  # KEPT_VERSIONS rows at most
+        return [r for i, r in enumerate(rows) if all(later.version > r.version for later in rows[i + 1:])]
 
-    def committed_version(self, before: int | None = None) -> int | None:
-        """The latest committed version, optionally only among those below ``before``."""
-        log = self._commits()
-        if log is None:
-            return None
-        if before is not None:
-            log = log.where(F.col("version") < before)
-        return log.agg(F.max("version")).first()[0]
+    def _run_path(self, version: int) -> str:
+        return f"{self.path}/run={version:012d}"
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/version={version:012d}"
+    def _newest(self, runs: list[DataFrame]) -> DataFrame:
+        """Each key's row from the last of ``runs`` that has it."""
+        if len(runs) == 1:
+            return runs[0]
+        rows = runs[0].withColumn("_run", F.lit(0))
+        for i, run in enumerate(runs[1:], 1):
+            rows = rows.unionByName(run.withColumn("_run", F.lit(i)))
+        newest = F.max_by(F.struct(*self.schema.fieldNames()), "_run").alias("_row")
+        return rows.groupBy(*[F.col(k).alias(f"_key_{k}") for k in self.key]).agg(newest).select("_row.*")
+
+    def _stored(self, runs: list[Row]) -> list[DataFrame]:
+        return [self.spark.read.schema(self.schema).parquet(self._run_path(r.version)) for r in runs]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table at ``version`` (default: the current one); empty before the first merge."""
-        version = self.committed_version() if version is None else version
-        if version is None:
+        commits = self._commits()
+        if version is None and not commits:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
+        chosen = commits[-1:] if version is None else [c for c in commits if c.version == version]
+        if not chosen:
+            raise ValueError(f"{self.path} has no version {version} among its latest {KEPT_VERSIONS}")
+        return self._newest(self._stored(chosen[0].runs))
 
     def merge(self, updates: DataFrame, version: int | None = None) -> int:
         """Upsert ``updates`` (one row per key) and commit the result as ``version``.
 
-        Without ``version`` the merge applies to the current table and commits
-        the next number.  With ``version`` (a stream's batch id) it applies to
-        the latest version committed below it, so a replayed batch produces the
-        same version again.
+        Without ``version`` the merge applies to the current table and commits the next number. With ``version``
+        (a stream's batch id) it applies to the latest version below it, and later versions are gone.
         """
+        commits = self._commits()
+        base = next((c for c in reversed(commits) if version is None or c.version < version), None)
         if version is None:
-            current = self.committed_version()
-            version = 0 if current is None else current + 1
-            base_version = current
-        else:
-            base_version = self.committed_version(before=version)
-        base = self.read(base_version) if base_version is not None else self.spark.createDataFrame([], self.schema)
-        rows = updates.select(*self.schema.fieldNames())
-        merged = base.join(rows.select(*self.key), self.key, "left_anti").unionByName(rows)
-        merged.write.mode("overwrite").parquet(self._version_path(version))
-        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(
-            f"{self.path}/_commits.parquet"
-        )
+            version = base.version + 1 if base else 0
+        elif base is None and commits and version > commits[0].first_version:
+            raise ValueError(f"{self.path} no longer keeps the version before {version}")
+        runs, span = list(base.runs) if base else [], 1
+        folded = []
+        while len(runs) >= FOLD - 1 and all(r.span == span for r in runs[1 - FOLD:]):
+            runs, folded, span = runs[:1 - FOLD], runs[1 - FOLD:] + folded, span * FOLD
+        rows = self._newest([*self._stored(folded), updates.select(*self.schema.fieldNames())])
+        rows.write.mode("overwrite").parquet(self._run_path(version))
+
+        merges = base.merges + 1 if base else 0
+        commit = (version, base.first_version if base else version, merges, max((c.attempt for c in commits), default=-1) + 1,
+                  [(r.version, r.span) for r in runs] + [(version, span)], merges % KEPT_VERSIONS)
+        log = self.spark.createDataFrame([commit], LOG_SCHEMA).coalesce(1).write.mode("overwrite").partitionBy("place")
+        log.option("partitionOverwriteMode", "dynamic").parquet(table_path(self.path, "_log"))
         return version

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.streaming import keyed
 from ledgerline.streaming import transactions as st
 from ledgerline.streaming.keyed import KeyedTable
 from tests.conftest import data_dir
@@ -80,6 +81,36 @@ def test_keyed_merge_is_idempotent(spark, tmp_path):
     assert sorted(tuple(r) for r in table.read(1).collect()) == [(1, "a"), (2, "b"), (4, "e")]
 
 
+def test_many_merges_write_little_and_can_be_replayed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "KEPT_VERSIONS", 5)
+    schema = spark.createDataFrame([], "k long, v string").schema
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"], schema)
+
+    def batch(i):  # a new key, and a change to one that an earlier batch brought; every batch changes the null key
+        return spark.createDataFrame([(i, f"new {i}"), (i // 2 - 100, f"changed {i}"), (None, f"null {i}")], schema)
+
+    want, states = {}, []
+    for i in range(18):
+        table.merge(batch(i), version=i)
+        want |= {i: f"new {i}", i // 2 - 100: f"changed {i}", None: f"null {i}"}
+        states.append(dict(want))
+    assert {r.k: r.v for r in table.read().collect()} == want and table.read().count() == len(want)
+    assert {r.k: r.v for r in table.read(14).collect()} == states[14]
+    written = sum(spark.read.parquet(str(p)).count() for p in tmp_path.glob("t/run=*"))
+    assert written < 3 * 3 * 18  # complete versions would hold over 250 rows
+    assert len(table._commits()[-1].runs) == 3  # sixteen merges, and one run for each of the last two
+
+    for _ in range(7):  # a batch that fails after each commit is replayed again and again
+        table.merge(batch(16), version=16)
+    assert {r.k: r.v for r in table.read().collect()} == states[16]
+    with pytest.raises(ValueError):
+        table.read(17)
+    with pytest.raises(ValueError):
+        table.merge(batch(9), version=9)
+    table.merge(batch(0), version=0)  # a stream that starts over starts with an empty table
+    assert {r.k: r.v for r in table.read().collect()} == states[0]
+
+
 def test_late_rows_replace_alerts_and_copies_count_once(spark, tmp_path):
     import datetime as dt
     from decimal import Decimal as D
