@@ -113,6 +113,25 @@ def test_packing_keeps_every_token_in_place(spark):
         assert total <= 4096 and total & (total - 1) == 0
 
 
+def test_documents_stay_whole_and_steps_are_equal(spark):
+    rng = random.Random(8)
+    rows = [(i, "the " * int(2 ** rng.uniform(2, 11.9))) for i in range(3000)] + [(9000, "the " * 9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4, "doc_id")
+    pieces = packing.pack_documents(docs, packing.default_tokenizer(), step_tokens=1 << 16).toPandas()
+    parts = pieces.groupby("doc_id").size()
+    assert (parts.drop(9000) == 1).mean() > 0.95 and parts[9000] >= 3
+    sequences = pieces.groupby(["sequence_id", "tier", "step_group"]).length.sum().reset_index()
+    assert (sequences.length == sequences.tier).all()
+    # The longest document of a sequence needs its tier; shorter ones fill the gap.
+    whole = pieces[(pieces.length == pieces.doc_tokens) & (pieces.tier > 256)].groupby("sequence_id").agg({"length": ["max", "size"], "tier": "max"})
+    assert (whole["length"]["max"] > whole["tier"]["max"] / 2).mean() > 0.95 and whole["length"]["size"].mean() > 1.5
+    for tier, of_tier in sequences.groupby("tier"):
+        sizes = of_tier.groupby("step_group").size()
+        assert sizes.max() - sizes.min() <= 1 and sizes.max() * tier <= 1 << 16
+    across = pieces.assign(task=pieces.sequence_id // 2**32).groupby("step_group").task.nunique()
+    assert across.max() > 1
+
+
 def test_mixing_comes_near_its_targets(spark):
     rng = random.Random(5)
     rows = [(i, "w " * rng.randrange(1, 60), "en", rng.choice(["a", "a", "a", "b", None]), "x") for i in range(3000)] + [(5000, None, "en", "a", "x")]
