@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 MODULES = (
     "ledgerline.plans.clean", "ledgerline.plans.star", "ledgerline.plans.quality",
     "ledgerline.plans.transactions", "ledgerline.plans.monitoring", "ledgerline.plans.reports", "ledgerline.plans.features",
-    "ledgerline.plans.model", "ledgerline.plans.segments", "ledgerline.plans.households", "ledgerline.plans.ingest",
+    "ledgerline.plans.model", "ledgerline.plans.segments", "ledgerline.plans.statements", "ledgerline.plans.households", "ledgerline.plans.ingest",
     "ledgerline.streaming.transactions",
 )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.codes import LOAN_PAYMENT_PURPOSE
+from ledgerline.functions.codes import CREDIT_TYPE, LOAN_PAYMENT_PURPOSE
 from ledgerline.functions.dates import packed_date, sql_packed_date
 from ledgerline.operators.dedup import dated_by_day
 from ledgerline.plans.reports import RUNNING_STATUSES
@@ -22,6 +22,8 @@ from ledgerline.sources.tables import read_table
 WATCH_MULTIPLE = 3
 # Loans further behind than this are counted together.
 MOST_MISSED = 3
+# Income and spending are taken from the last year.
+OBSERVED_DAYS = 365
 REMITTANCE = "PREVOD NA UCET"
 
 
@@ -125,6 +127,31 @@ def loan_delinquency_roll_rates(loan: DataFrame, trans: DataFrame) -> DataFrame:
     return counted.withColumn("share", F.col("loans") / F.sum("loans").over(start))
 
 
+def loan_repayment_capacity(loan: DataFrame, trans: DataFrame) -> DataFrame:
+    """Per account with running loans: its instalments against what it takes in and spends in a month.
+
+    Income and spending are those of the last year, or since the account's first transaction, scaled to a month. Loan
+    instalments are no spending. Accounts without transactions have neither, and no coverage.
+    """
+    borrowers = loan.where(F.col("status").isin(*RUNNING_STATUSES)).groupBy("account_id").agg(
+        F.count("*").alias("running_loans"), F.sum("amount").alias("loan_amount"), F.sum("payments").cast(SUM28).alias("monthly_payment")
+    )
+    ago = F.datediff(latest_date(trans), "booking_date")
+    credit = F.col("type") == CREDIT_TYPE
+    spent = ~credit & ~F.col("k_symbol").eqNullSafe(LOAN_PAYMENT_PURPOSE)
+
+    def monthly(kind: Column) -> Column:
+        total = F.coalesce(F.sum(F.when(kind & (ago < OBSERVED_DAYS), F.col("amount"))), F.lit(0)).cast("double")
+        return total * 365 / 12 / F.least(F.lit(OBSERVED_DAYS), F.max(ago) + 1)
+
+    flows = dated(trans, "account_id", "type", "k_symbol", "amount").groupBy("account_id").agg(
+        monthly(credit).alias("monthly_income"), monthly(spent).alias("monthly_spending")
+    )
+    left = F.col("monthly_income") - F.col("monthly_spending")
+    payment = F.col("monthly_payment").cast("double")
+    return borrowers.join(flows, "account_id", "left").withColumn("coverage", F.when(payment != 0, left / payment))
+
+
 def account_cohort_retention(account: DataFrame, trans: DataFrame) -> DataFrame:
     """Per opening month and month since then, how many of the accounts opened had a transaction."""
     opened = account.select("account_id", month_number(packed_date("date")).alias("opened")).where("opened IS NOT NULL")
@@ -177,6 +204,10 @@ def run_loan_delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataF
     return loan_delinquency_roll_rates(read_table(spark, data_dir, "loan"), read_table(spark, data_dir, "trans"))
 
 
+def run_loan_repayment_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loan_repayment_capacity(*(read_table(spark, data_dir, n) for n in ("loan", "trans")))
+
+
 def run_account_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_cohort_retention(read_table(spark, data_dir, "account"), read_table(spark, data_dir, "trans"))
 
@@ -254,3 +285,16 @@ FROM (SELECT *, row_number() OVER () AS id FROM standing_order) o LEFT JOIN t
   ON t.account_id = o.account_id AND t.bank = o.bank_to AND t.account = o.account_to AND t.operation = '{REMITTANCE}'
 GROUP BY o.id, o.order_id, o.account_id
 """
+
+LOAN_REPAYMENT_CAPACITY_SQL = f"""
+WITH t AS (SELECT DISTINCT trans_id, account_id, type, k_symbol, amount, {sql_packed_date('date')} AS day FROM trans),
+d AS (SELECT * FROM t WHERE day IS NOT NULL), latest AS (SELECT max(day) AS last FROM d),
+span AS (SELECT account_id, greatest(min(day), any_value(last) - 364) AS since, any_value(last) AS last FROM d, latest GROUP BY account_id),
+flow AS (SELECT account_id, CAST(coalesce(sum(amount) FILTER (WHERE type = 'PRIJEM'), 0) AS DOUBLE) * 365 / 12 / any_value(last - since + 1) AS monthly_income,
+    CAST(coalesce(sum(amount) FILTER (WHERE type <> 'PRIJEM' AND k_symbol IS DISTINCT FROM 'UVER'), 0) AS DOUBLE) * 365 / 12 / any_value(last - since + 1) AS monthly_spending
+  FROM span LEFT JOIN d USING (account_id) WHERE day >= since GROUP BY account_id),
+b AS (SELECT account_id, count(*) AS running_loans, CAST(sum(amount) AS BIGINT) AS loan_amount, CAST(sum(payments) AS DECIMAL(28,2)) AS monthly_payment
+  FROM loan WHERE status IN ('C', 'D') GROUP BY account_id)
+SELECT *, CASE WHEN monthly_payment <> 0 THEN (monthly_income - monthly_spending) / CAST(monthly_payment AS DOUBLE) END AS coverage
+FROM b LEFT JOIN flow USING (account_id)
+"""

@@ -11,6 +11,7 @@ CASES = [
     (m.run_average_daily_balance, m.AVERAGE_DAILY_BALANCE_SQL),
     (m.run_account_risk_watchlist, m.ACCOUNT_RISK_WATCHLIST_SQL),
     (m.run_loan_delinquency_roll_rates, m.LOAN_DELINQUENCY_ROLL_RATES_SQL),
+    (m.run_loan_repayment_capacity, m.LOAN_REPAYMENT_CAPACITY_SQL),
     (m.run_account_cohort_retention, m.ACCOUNT_COHORT_RETENTION_SQL),
     (m.run_standing_order_reconciliation, m.STANDING_ORDER_RECONCILIATION_SQL),
 ]
@@ -95,3 +96,16 @@ def test_orders_share_the_transfers_to_their_payee(spark):
     assert rows_of(m.standing_order_reconciliation(orders, trans), "order_id") == [
         (1, 1, 3, 2, D(40), *span), (2, 1, 3, 1, D(40), *span), (3, 1, 0, 0, D(0), None, None, None),
     ]
+
+
+def test_repayment_capacity_counts_observed_days(spark):
+    loans = spark.createDataFrame([(1, 1, 1200, D(100), "C"), (2, 1, 600, D(50), "D"), (3, 2, 9, D(1), "A"), (4, 3, 5, D(0), "C"), (5, 4, 8, D(2), "C")],
+                                  "loan_id long, account_id long, amount long, payments decimal(18,2), status string")
+    trans = moves(
+        spark, (1, 1, 940101, "PRIJEM", 7300), (1, 1, 940101, "PRIJEM", 7300), (2, 1, 931231, "PRIJEM", 999), (3, 1, 940301, "VYDAJ", 3650),
+        (4, 1, 940302, "VYDAJ", 150, {"k_symbol": "UVER"}), (5, 3, 941222, "PRIJEM", 12), (6, 2, 941231, "PRIJEM", 1), (7, 4, 940230, "PRIJEM", 1),
+    )
+    near = pytest.approx
+    assert rows_of(m.loan_repayment_capacity(loans, trans), "account_id") == [
+        (1, 2, 1800, D(150), near(7300 / 12), near(3650 / 12), near(3650 / 12 / 150)), (3, 1, 5, D(0), near(36.5), 0.0, None), (4, 1, 8, D(2), None, None, None),
+    ]
