@@ -55,7 +55,8 @@ def _pieces(block: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
     follows = np.zeros(len(found.start), bool)
     follows[:-1] = (ends[found.start[1:]] == ends[found.end[:-1]]) & (found.row[1:] == found.row[:-1])
     raw, offsets = text_bytes(block.column("lang"))
-    return found, follows, word_hashes(raw, offsets[:-1], offsets[1:])[found.row]
+    # Spread once more: a language named like a word must not be interchangeable with it in sums of hashes.
+    return found, follows, mix(word_hashes(raw, offsets[:-1], offsets[1:]) + _PLACE)[found.row]
 
 
 def _pairs(found: Words, lang: np.ndarray) -> np.ndarray:

@@ -54,6 +54,13 @@ def test_collocations_match_a_plain_count(spark):
         assert sorted(tuple(r)[:8] for r in got.collect()) == expected(rows, least, most)
 
 
+def test_words_named_like_languages_count_in_their_own_language(spark):
+    # Made-up texts: each language has the other one's name as a word.
+    rows = [(i, text, lang, "", []) for i in range(6) for text, lang in (("en a b en", "fr"), ("fr a b fr, fr", "en"))]
+    got = collocations(spark.createDataFrame(rows, SCHEMA).coalesce(1), 2)
+    assert sorted(tuple(r)[:8] for r in got.collect()) == expected(rows, 2)
+
+
 def test_fixed_wording_is_one_passage(spark):
     rows = [(i, f"n{i} this page was written by nobody at all m{i}", "en", "", []) for i in range(40)]
     found = {r.phrase: r.passage_words for r in collocations(spark.createDataFrame(rows, SCHEMA)).collect()}
