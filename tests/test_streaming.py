@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -159,3 +161,14 @@ def test_streams_read_a_table_of_part_files(spark, scratch, tmp_path):
     for run in (st.run_stream_clean_transactions, st.run_stream_daily_turnover, st.run_stream_overdraft_alerts):
         one, many = (run(spark, s).count() for s in sources)
         assert one == many > 0
+
+
+@pytest.mark.parametrize("run, name", [
+    (st.run_stream_clean_transactions, "clean_trans"),
+])
+def test_a_stored_table_of_many_files_takes_few_batches(spark, tmp_path, run, name):
+    rows = spark.read.parquet(f"{data_dir('odd')}/trans.parquet").limit(600)
+    rows.repartition(6).write.parquet(f"{tmp_path}/trans.parquet")
+    assert run(spark, str(tmp_path)).count() > 0
+    commits = f"{st.lake_for(spark, str(tmp_path)).layer('_streams')}/{name}/commits"
+    assert len([f for f in os.listdir(commits) if f.isdigit()]) == 1
