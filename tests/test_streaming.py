@@ -166,6 +166,7 @@ def test_streams_read_a_table_of_part_files(spark, scratch, tmp_path):
 @pytest.mark.parametrize("run, name", [
     (st.run_stream_clean_transactions, "clean_trans"),
     (st.run_stream_overdraft_alerts, "overdraft_alerts"),
+    (st.run_stream_daily_turnover, "daily_turnover"),
 ])
 def test_a_stored_table_of_many_files_takes_few_batches(spark, tmp_path, run, name):
     rows = spark.read.parquet(f"{data_dir('odd')}/trans.parquet").limit(600)
