@@ -17,13 +17,34 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import packed_date
 
+# A table beyond the first count is shuffled into parts of about the second, so a task's memory is bounded.
+MANY_ROWS = 2_000_000
+ROWS_PER_PART = 250_000
+
+
+def parts_for(df: DataFrame) -> int | None:
+    """How many parts keep each task's rows few; None for a table that needs no more than Spark's own choice.
+
+    Spark joins small shuffle parts by their compressed size, and rows of a few bytes unpack to many times that in
+    hash tables and sorts. A stated number of parts is kept. The rows of a Parquet table are counted from its footers.
+    """
+    rows = df.count()
+    if rows <= MANY_ROWS:
+        return None
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_PART))
+
+
+def spread(df: DataFrame, parts: int | None, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` into ``parts``, or as many as Spark chooses."""
+    return df.repartition(parts, *keys) if parts else df.repartition(*keys)
+
 
 def distinct_transactions(trans: DataFrame, *columns: str) -> DataFrame:
     """One row per ``trans_id``, keeping ``columns`` (all columns when none are named)."""
-    if not columns:
-        return trans.distinct()
-    keep = ["trans_id", *[c for c in columns if c != "trans_id"]]
-    return trans.select(*keep).distinct()
+    parts = parts_for(trans)
+    rows = trans.select("trans_id", *[c for c in columns if c != "trans_id"]) if columns else trans
+    # Without a shuffle before it, each task would first hold the distinct rows of its whole part of the table.
+    return (spread(rows, parts, "trans_id") if parts else rows).distinct()
 
 
 def dated_by_day(trans: DataFrame, *columns: str) -> DataFrame:
@@ -40,9 +61,7 @@ def dated_by_day(trans: DataFrame, *columns: str) -> DataFrame:
     over its days, so a dominant account does not land in a single task.
     """
     keep = ["trans_id", "account_id", *[c for c in columns if c not in ("trans_id", "account_id")]]
-    return (
-        trans.select(*keep, packed_date("date").alias("booking_date"))
-        .where(F.col("booking_date").isNotNull() & F.col("account_id").isNotNull() & F.col("trans_id").isNotNull())
-        .repartition("account_id", "booking_date")
-        .distinct()
+    rows = trans.select(*keep, packed_date("date").alias("booking_date")).where(
+        F.col("booking_date").isNotNull() & F.col("account_id").isNotNull() & F.col("trans_id").isNotNull()
     )
+    return spread(rows, parts_for(trans), "account_id", "booking_date").distinct()
