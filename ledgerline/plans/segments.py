@@ -13,6 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.dedup import distinct_transactions
 from ledgerline.operators.stats import percent_ranks, to_long
 from ledgerline.sources.tables import checkpoint_dir, lake_for, read_table, write_table
 
@@ -27,7 +28,7 @@ SEEDS = range(42, 50)
 
 def client_behaviour(client: DataFrame, disp: DataFrame, card: DataFrame, loan: DataFrame, trans: DataFrame) -> DataFrame:
     """Per client row: transactions and their mean balance (null without any), loans of its accounts, and own cards."""
-    activity = trans.select("trans_id", "account_id", "balance").distinct().groupBy("account_id").agg(
+    activity = distinct_transactions(trans, "account_id", "balance").groupBy("account_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("balance").alias("total")
     )
     borrowed = loan.groupBy("account_id").agg(F.sum("amount").alias("amount"))
@@ -69,7 +70,8 @@ def fit_segments(ranked: DataFrame) -> KMeansModel | None:
     means = [F.round(F.avg(r), 9).alias(r) for r in RANKS]
     cells = ranked.groupBy(*cell).agg(F.count(F.lit(1)).cast("double").alias("clients"), *means)
     points = VectorAssembler(inputCols=list(RANKS), outputCol="features").transform(cells)
-    points = points.coalesce(1).sortWithinPartitions(*[f"{r}_cell" for r in RANKS]).cache()
+    # A shuffle, since one task would otherwise hold the hash tables of all parts of the aggregation.
+    points = points.repartition(1).sortWithinPartitions(*[f"{r}_cell" for r in RANKS]).cache()
     fits = [] if points.isEmpty() else [KMeans(k=SEGMENTS, seed=s, weightCol="clients", maxIter=50).fit(points) for s in SEEDS]
     points.unpersist()
     return min(fits, key=lambda m: m.summary.trainingCost, default=None)
