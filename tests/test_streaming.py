@@ -174,3 +174,13 @@ def test_a_stored_table_of_many_files_takes_few_batches(spark, tmp_path, run, na
     assert run(spark, str(tmp_path)).count() > 0
     commits = f"{st.lake_for(spark, str(tmp_path)).layer('_streams')}/{name}/commits"
     assert len([f for f in os.listdir(commits) if f.isdigit()]) == 1
+
+
+def test_alerts_keep_their_state_in_few_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(st, "ALERT_STATE_PARTITIONS", 3)
+    spark.read.parquet(f"{data_dir('odd')}/trans.parquet").limit(600).write.parquet(f"{tmp_path}/trans.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert st.run_stream_overdraft_alerts(spark, str(tmp_path)).count() > 0
+    state = f"{st.lake_for(spark, str(tmp_path)).layer('_streams')}/overdraft_alerts/state/0"
+    assert len([f for f in os.listdir(state) if f.isdigit()]) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
