@@ -14,7 +14,7 @@ takes the table back to it, so that a replayed batch gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,11 +28,18 @@ LOG_SCHEMA = "version long, first_version long, merges long, attempt long, runs
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, key: list[str], schema: T.StructType):
+    """The keyed table at ``path``.
+
+    With ``copies``, the rows of a merge may hold copies of a key's row. They are stored as they come, without a
+    shuffle, and left out where runs are joined or read, which shuffles rows by key anyway.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str], schema: T.StructType, copies: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.schema = schema
+        self.copies = copies
 
     def _commits(self) -> list[Row]:
         """The versions that can be read, oldest first."""
@@ -45,13 +52,14 @@ class KeyedTable:
 
     def _newest(self, runs: list[DataFrame]) -> DataFrame:
         """Each key's row from the last of ``runs`` that has it."""
-        if len(runs) == 1:
+        if len(runs) == 1 and not self.copies:
             return runs[0]
         rows = runs[0].withColumn("_run", F.lit(0))
         for i, run in enumerate(runs[1:], 1):
             rows = rows.unionByName(run.withColumn("_run", F.lit(i)))
-        newest = F.max_by(F.struct(*self.schema.fieldNames()), "_run").alias("_row")
-        return rows.groupBy(*[F.col(k).alias(f"_key_{k}") for k in self.key]).agg(newest).select("_row.*")
+        # A window shuffles each row as it is; an aggregate of whole rows would carry the key twice.
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_run"))
+        return rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").select(*self.schema.fieldNames())
 
     def _stored(self, runs: list[Row]) -> list[DataFrame]:
         return [self.spark.read.schema(self.schema).parquet(self._run_path(r.version)) for r in runs]
@@ -67,7 +75,7 @@ class KeyedTable:
         return self._newest(self._stored(chosen[0].runs))
 
     def merge(self, updates: DataFrame, version: int | None = None) -> int:
-        """Upsert ``updates`` (one row per key) and commit the result as ``version``.
+        """Upsert ``updates`` (one row per key, or copies of it) and commit the result as ``version``.
 
         Without ``version`` the merge applies to the current table and commits the next number. With ``version``
         (a stream's batch id) it applies to the latest version below it, and later versions are gone.
@@ -82,7 +90,9 @@ class KeyedTable:
         folded = []
         while len(runs) >= FOLD - 1 and all(r.span == span for r in runs[1 - FOLD:]):
             runs, folded, span = runs[:1 - FOLD], runs[1 - FOLD:] + folded, span * FOLD
-        rows = self._newest([*self._stored(folded), updates.select(*self.schema.fieldNames())])
+        rows = updates.select(*self.schema.fieldNames())
+        if folded:
+            rows = self._newest([*self._stored(folded), rows])
         rows.write.mode("overwrite").parquet(self._run_path(version))
 
         merges = base.merges + 1 if base else 0

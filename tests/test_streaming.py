@@ -184,3 +184,15 @@ def test_alerts_keep_their_state_in_few_partitions(spark, tmp_path, monkeypatch)
     state = f"{st.lake_for(spark, str(tmp_path)).layer('_streams')}/overdraft_alerts/state/0"
     assert len([f for f in os.listdir(state) if f.isdigit()]) == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_merged_batches_are_stored_without_a_shuffle_and_copies_count_once(spark, tmp_path):
+    trans = spark.read.parquet(f"{data_dir('odd')}/trans.parquet").where("trans_id IS NOT NULL")
+    ids = trans.select("trans_id").distinct().count()
+    table = st.cleaned_transaction_table(spark, str(tmp_path / "t"))
+    twice = trans.union(trans)
+    for version in range(5):  # the fourth joins the runs before it
+        st.merge_transaction_batch(table, twice, version=version)
+        assert table.read().count() == table.read().select("trans_id").distinct().count() == ids
+    stored = [spark.read.parquet(table._run_path(v)).count() for v in (0, 3)]
+    assert stored == [twice.count(), ids]
