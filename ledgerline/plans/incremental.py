@@ -63,7 +63,7 @@ class RefreshedMart:
 
     def _write(self, rows: DataFrame, layer: str, name: str, *parts: str) -> None:
         """Replace the partitions that ``rows`` fall in, and no others."""
-        if "bucket" in parts:
+        if parts == ("bucket",):
             rows = rows.repartition("bucket")
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(table_path(f"{self.root}/{layer}", name))
 
@@ -89,6 +89,14 @@ class RefreshedMart:
         """All rows received of a raw table, with their ``delivery``."""
         return self._read("received", name)
 
+    def _receive(self, number: int, name: str, rows: DataFrame) -> None:
+        kept = rows.select(*RAW_SCHEMAS[name].fieldNames(), F.lit(number).alias("delivery"))
+        if name == "trans":
+            # Each task writes its rows to their buckets, so that a delivery isn't shuffled to be stored.
+            self._write(kept.withColumn("bucket", self._bucket("account_id")), "received", name, "bucket", "delivery")
+        else:
+            self._write(kept, "received", name, "delivery")
+
     def _touched(self, *keys: DataFrame) -> list[int]:
         """Buckets of the keys, each a frame of one column."""
         buckets = [k.select(self._bucket(k.columns[0]).alias("bucket")) for k in keys]
@@ -131,11 +139,7 @@ class RefreshedMart:
         Returns a row per table: ``delivery``, ``table_name``, ``row_count`` and ``control_total``.
         """
         for name in RAW_TABLES:
-            kept = rows[name].select(*RAW_SCHEMAS[name].fieldNames(), F.lit(number).alias("delivery"))
-            if name == "trans":
-                self._write(kept.withColumn("bucket", self._bucket("account_id")), "received", name, "bucket", "delivery")
-            else:
-                self._write(kept, "received", name, "delivery")
+            self._receive(number, name, rows[name])
         self._add_rows(number, rows)
         self._rebuild_customers(rows)
         self._rebuild_features(rows)

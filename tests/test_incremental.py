@@ -1,5 +1,7 @@
 """Deliveries applied one by one against a full build of all that was delivered."""
 
+from pyspark.sql import functions as F
+
 from ledgerline.plans import star
 from ledgerline.plans.clean import CLEANERS
 from ledgerline.plans.features import loan_risk_features
@@ -37,3 +39,14 @@ def test_late_rows_change_what_depends_on_them(spark, tmp_path):
     assert rows_of(mart.apply(2, second)) == report
     assert {r[1]: r[2] for r in report} == {name: df.count() for name, df in everything.items()}
     assert rows_of(mart.table("loan_risk_features")) == rows_of(everything["loan_risk_features"])
+
+
+def test_received_transactions_are_stored_by_the_tasks_that_read_them(spark, tmp_path):
+    # Made-up transactions of one account, in three parts.
+    ids = F.col("id").alias("trans_id")
+    columns = [ids if c.name == "trans_id" else F.lit(1).cast(c.dataType).alias(c.name) for c in RAW_SCHEMAS["trans"]]
+    rows = spark.range(30, numPartitions=3).select(*columns)
+    mart = RefreshedMart(spark, str(tmp_path / "mart"), buckets=8)
+    mart._receive(1, "trans", rows)
+    assert sorted(r.trans_id for r in mart.received("trans").collect()) == list(range(30))
+    assert len(mart.received("trans").inputFiles()) == 3
